@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a Spark session and a data folder and returns a DataFrame.
 
-The data folder holds the input tables as ``<table>.parquet``. Jobs only
-declare plans; nothing is computed until the caller acts on the result.
+The data folder holds the input tables as ``<table>.parquet``. Jobs declare
+plans; only small intermediate tables that one job reads several times (one
+row per saved report) are computed up front and checkpointed.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barledger.operators import audits, ledger, orders, reports, rollup, statement, summary, trends
+from barledger.session import checkpointed
 from barledger.sources.tables import load
 
 ORDER_LOG_COLUMNS = ledger.LOG_COLUMNS
@@ -256,8 +258,9 @@ def _report_parts(spark: SparkSession, data_dir: str):
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable reports of every request, one row each, materialised once per job."""
     _, _, _, status, metrics, periods = _report_parts(spark, data_dir)
-    return rollup.usable_reports(status, metrics, periods)
+    return checkpointed(rollup.usable_reports(status, metrics, periods))
 
 
 def report_scan_status(spark: SparkSession, data_dir: str) -> DataFrame:

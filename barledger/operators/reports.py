@@ -155,18 +155,15 @@ def report_metrics(metric_map: DataFrame) -> DataFrame:
         elif fallback:
             aggs.append(F.max(_matches(keywords)).alias(f"_{name}_any"))
     g = metric_map.groupBy("path").agg(*aggs)
-    out = []
+    cols = {}
     for name, _, fallback in METRIC_RULES:
         v = F.col(f"_{name}")
         if isinstance(fallback, tuple):
             v = F.coalesce(v, F.col(f"_{name}_fb"))
         elif fallback:
-            v = F.when(F.coalesce(F.col(f"_{name}_any"), F.lit(False)), v).otherwise(F.col("singles_sold"))
-        out.append((name, v))
-    res = g
-    for name, v in out:
-        res = res.withColumn(name, v)
-    return res.select("path", *METRIC_NAMES)
+            v = F.when(F.coalesce(F.col(f"_{name}_any"), F.lit(False)), v).otherwise(cols["singles_sold"])
+        cols[name] = v
+    return g.select("path", *[v.alias(k) for k, v in cols.items()])
 
 
 def report_label_catalog(metric_map: DataFrame) -> DataFrame:

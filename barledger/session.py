@@ -55,3 +55,14 @@ def work_dir(spark: SparkSession, name: str | None = None) -> str:
         spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
     sub = os.path.join(base, f"{name or 'job'}-{uuid.uuid4().hex[:12]}")
     return sub
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that several parts of one job read, so
+    they are computed once; the files survive the loss of any executor.
+    """
+    spark = df.sparkSession
+    work_dir(spark, "checkpoint")
+    return df.checkpoint(eager=True)
