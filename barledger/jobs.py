@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barledger.operators import audits, ledger, orders, reports, rollup, statement, summary, trends
-from barledger.session import checkpointed
+from barledger.plans import ingest, weekly
+from barledger.session import checkpointed, work_dir
 from barledger.sources.tables import load
 
 ORDER_LOG_COLUMNS = ledger.LOG_COLUMNS
@@ -361,3 +362,37 @@ def saved_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
         F.max(F.when(F.col("line_no") == 26, F.col("Value"))).alias("ledger_total_sold"),
         F.max(F.when(F.col("line_no") == 32, F.col("Value"))).alias("ledger_ending"))
     return reports.saved_report_reconciliation(metrics, periods, st)
+
+
+# ---- ingest and end-to-end weekly run -------------------------------------------------
+
+def order_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order lines, written with a quarantine of unreadable rows; returns the stored lines."""
+    (ol,) = _tables(spark, data_dir, "order_lines")
+    return ingest.ingest_order_exports(spark, ol, work_dir(spark, "order_export_ingest"))
+
+
+def invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed invoice charges with a row kind, written partitioned; returns the stored table."""
+    (ic,) = _tables(spark, data_dir, "invoice_charges")
+    return ingest.ingest_invoices(spark, ic, work_dir(spark, "invoice_ingest"))
+
+
+def period_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each invoice file's period from its name or shipment dates."""
+    (ic,) = _tables(spark, data_dir, "invoice_charges")
+    return ingest.period_inference(ic)
+
+
+def period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end weekly run writing ledger, statement and one workbook per store-week."""
+    ol, ic, pi = _tables(spark, data_dir, "order_lines", "invoice_charges", "period_inputs")
+    return weekly.run_period_report(spark, ol, ic, pi, work_dir(spark, "period_report"))
+
+
+def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One spreadsheet per store-week with ledger and statement sheets; one row per sheet."""
+    ol, ic, pi = _tables(spark, data_dir, "order_lines", "invoice_charges", "period_inputs")
+    out = work_dir(spark, "workbook_export")
+    weekly.run_period_report(spark, ol, ic, pi, out)
+    return weekly.workbook_sheets(spark, out)
