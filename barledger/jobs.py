@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barledger.operators import audits, ledger, orders, reports, rollup, statement, summary, trends
-from barledger.plans import ingest, weekly
+from barledger.plans import incremental, ingest, weekly
 from barledger.session import checkpointed, work_dir
 from barledger.sources.tables import load
 
@@ -396,3 +396,23 @@ def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "workbook_export")
     weekly.run_period_report(spark, ol, ic, pi, out)
     return weekly.workbook_sheets(spark, out)
+
+
+# ---- incremental maintenance ------------------------------------------------------
+
+UPSERT_SUMMARY_COLUMNS = ["store_code", "period_start", "Gross_Revenue", "COGS_Total", "Gross_Profit",
+                          "Gross_Margin", "Total_Inventory_Sold_Bars", "Weekly_Ending_Inventory_Bars"]
+
+
+def ledger_partition_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored ledger after applying the input in quarterly batches of whole store-weeks."""
+    ol, ic = _tables(spark, data_dir, "order_lines", "invoice_charges")
+    path = work_dir(spark, "ledger_partition_upsert")
+    return incremental.ledger_partition_upsert(spark, ol, ic, path).select(*SHORT_LOG_COLUMNS)
+
+
+def summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored weekly summary after upserting the input in quarterly batches of store-weeks."""
+    ol, ic, pi = _tables(spark, data_dir, "order_lines", "invoice_charges", "period_inputs")
+    path = work_dir(spark, "summary_upsert")
+    return incremental.summary_upsert(spark, ol, ic, pi, path).select(*UPSERT_SUMMARY_COLUMNS)

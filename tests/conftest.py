@@ -47,3 +47,8 @@ def odd_dir(data_root) -> str:
     if not odd.exists():
         pytest.skip("no odd-rows data folder")
     return str(odd)
+
+
+@pytest.fixture(scope="session")
+def tiny(data_root) -> str:
+    return str(data_root / "sf0.001")
