@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barledger.operators import audits, ledger, orders, reports, rollup, statement, summary, trends
-from barledger.plans import incremental, ingest, weekly
+from barledger.plans import incremental, ingest, rollup_report, weekly
 from barledger.session import checkpointed, work_dir
 from barledger.sources.tables import load
 
@@ -416,3 +416,9 @@ def summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     ol, ic, pi = _tables(spark, data_dir, "order_lines", "invoice_charges", "period_inputs")
     path = work_dir(spark, "summary_upsert")
     return incremental.summary_upsert(spark, ol, ic, pi, path).select(*UPSERT_SUMMARY_COLUMNS)
+
+
+def combined_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end roll-up of every request: one combined workbook each, with per-request counts."""
+    rq, rf, rc = _tables(spark, data_dir, "rollup_requests", "report_files", "report_cells")
+    return rollup_report.run_combined_report(spark, rq, rf, rc, work_dir(spark, "combined_report"))
