@@ -45,6 +45,14 @@ LEDGER_INVOICE_COLUMNS = (
     "label_fee", "receiving", "returns", "storage",
 )
 
+# Narrower invoice column sets, one per use. Each use collapses repeats over
+# only what it reads, so its scan and shuffle carry only those columns.
+SHIPMENT_ROW_COLUMNS = ("invoice_file", "row_no", "store_code", "period_start", "type", "store_order_number",
+                        *R.SHIPMENT_FEES)
+SAMPLE_ROW_COLUMNS = SHIPMENT_ROW_COLUMNS + ("order_code", "actual_shipment_date", "total_quantity", "total_price",
+                                             "custom_discount", "total_tax", "description")
+FEE_ROW_COLUMNS = ("invoice_file", "row_no", "store_code", "period_start", "type", *R.ALL_FEES)
+
 
 def distinct_order_lines(order_lines: DataFrame, columns=LEDGER_ORDER_COLUMNS) -> DataFrame:
     """Order lines with repeated export rows collapsed to one.
@@ -177,15 +185,14 @@ def master_log(order_lines: DataFrame, invoice_charges: DataFrame, rules: Rules
     Lines without a shipment keep a NULL shipping cost.
     """
     lines = order_rows(distinct_order_lines(order_lines), rules)
-    invoices = distinct_invoice_rows(invoice_charges)
-    ships = order_shipments(invoices)
+    ships = order_shipments(distinct_invoice_rows(invoice_charges, SHIPMENT_ROW_COLUMNS))
     joined = lines.join(ships, [*KEYS, "order_ID"], "left")
     orders = joined.select(
         *[c for c in LOG_COLUMNS if c != "total_shipping_cost"],
         F.col("ship_cost").alias("total_shipping_cost"),
         F.lit(False).alias("exclude_from_bars_sold"),
     )
-    return orders.unionByName(sample_rows(invoices, rules))
+    return orders.unionByName(sample_rows(distinct_invoice_rows(invoice_charges, SAMPLE_ROW_COLUMNS), rules))
 
 
 def master_log_shipped(order_lines: DataFrame, invoice_charges: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -196,13 +203,12 @@ def master_log_shipped(order_lines: DataFrame, invoice_charges: DataFrame, rules
     """
     legacy = Rules(cost_per_bar=rules.cost_per_bar, bars_per_pack={"bar": 1, "box": 7}, bands=LEGACY_BANDS)
     lines = order_rows(distinct_order_lines(order_lines), legacy)
-    invoices = distinct_invoice_rows(invoice_charges)
-    ships = order_shipments(invoices, present_only=False)
+    ships = order_shipments(distinct_invoice_rows(invoice_charges, SHIPMENT_ROW_COLUMNS), present_only=False)
     orders = lines.join(ships, [*KEYS, "order_ID"], "inner").select(
         *[c for c in LOG_COLUMNS if c != "total_shipping_cost"],
         F.col("ship_cost").alias("total_shipping_cost"),
     )
-    s = _sample_base(invoices)
+    s = _sample_base(distinct_invoice_rows(invoice_charges, SAMPLE_ROW_COLUMNS))
     qty_raw = nan_to_null(F.col("total_quantity"))
     qty = qty_raw.try_cast("bigint")
     unit = F.when(qty_raw.isNotNull() & (qty_raw != 0), nan_to_null(F.col("total_price")) / qty_raw)
@@ -239,8 +245,8 @@ def master_log_per_order_shipping(order_lines: DataFrame, invoice_charges: DataF
     are never repeated and shipping cost is counted once per order.
     """
     lines = order_rows(distinct_order_lines(order_lines), rules)
-    invoices = distinct_invoice_rows(invoice_charges)
-    per_order = (order_shipments(invoices).groupBy(*KEYS, "order_ID")
+    ships = order_shipments(distinct_invoice_rows(invoice_charges, SHIPMENT_ROW_COLUMNS))
+    per_order = (ships.groupBy(*KEYS, "order_ID")
                  .agg(F.sum("ship_cost").cast(MONEY).alias("order_ship_cost")))
     first_line = (lines.groupBy(*KEYS, "order_ID")
                   .agg(F.min(F.struct("export_file", "row_no")).alias("first")))
@@ -252,4 +258,4 @@ def master_log_per_order_shipping(order_lines: DataFrame, invoice_charges: DataF
         F.col("order_ship_cost").alias("total_shipping_cost"),
         F.lit(False).alias("exclude_from_bars_sold"),
     )
-    return orders.unionByName(sample_rows(invoices, rules))
+    return orders.unionByName(sample_rows(distinct_invoice_rows(invoice_charges, SAMPLE_ROW_COLUMNS), rules))

@@ -17,8 +17,8 @@ from barledger.functions.numbers import MONEY, money, plain_double, plain_long,
 from barledger.functions.packs import bars_for, classify_price
 from barledger.functions.text import python_strip
 from barledger.operators.ledger import (
-    KEYS, LOG_COLUMNS, distinct_invoice_rows, distinct_order_lines, is_shipment, order_rows,
-    order_shipments, sample_rows,
+    KEYS, LOG_COLUMNS, SAMPLE_ROW_COLUMNS, SHIPMENT_ROW_COLUMNS, distinct_invoice_rows, distinct_order_lines,
+    is_shipment, order_rows, order_shipments, sample_rows,
 )
 from barledger.operators.summary import product_revenue
 from barledger.rules import DEFAULT_RULES, Rules
@@ -133,12 +133,13 @@ def ledger_with_channel(order_lines: DataFrame, invoice_charges: DataFrame, rule
     lines = order_rows(distinct_order_lines(order_lines), rules)
     channel = lines.groupBy(*KEYS, "order_ID").agg(first_present("source").alias("channel"))
     lines = lines.join(channel, [*KEYS, "order_ID"], "left")
-    invoices = distinct_invoice_rows(invoice_charges)
-    joined = lines.join(order_shipments(invoices), [*KEYS, "order_ID"], "left")
+    ships = order_shipments(distinct_invoice_rows(invoice_charges, SHIPMENT_ROW_COLUMNS))
+    joined = lines.join(ships, [*KEYS, "order_ID"], "left")
     orders = joined.select(*[c for c in LOG_COLUMNS if c != "total_shipping_cost"],
                            F.col("ship_cost").alias("total_shipping_cost"),
                            F.lit(False).alias("exclude_from_bars_sold"), "channel")
-    samples = sample_rows(invoices, rules).withColumn("channel", F.col("source"))
+    samples = sample_rows(distinct_invoice_rows(invoice_charges, SAMPLE_ROW_COLUMNS), rules) \
+        .withColumn("channel", F.col("source"))
     return orders.unionByName(samples)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barledger import rules as R
 from barledger.functions.numbers import MONEY, money, plain_long, plain_money, sum_zeroed
-from barledger.operators.ledger import KEYS, distinct_invoice_rows, master_log
+from barledger.operators.ledger import FEE_ROW_COLUMNS, KEYS, distinct_invoice_rows, master_log
 from barledger.rules import DEFAULT_RULES, Rules
 
 SUMMARY_COLUMNS = [
@@ -149,7 +149,7 @@ def period_summary_full(order_lines: DataFrame, invoice_charges: DataFrame, peri
                         rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Weekly summary plus helper columns: send-out bars, ledger rows and sales-team inputs."""
     log = master_log(order_lines, invoice_charges, rules)
-    invoices = distinct_invoice_rows(invoice_charges)
+    invoices = distinct_invoice_rows(invoice_charges, FEE_ROW_COLUMNS)
     return summarize(weekly_totals(log, invoices, rules), period_params(period_inputs))
 
 
