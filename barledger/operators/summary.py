@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from barledger import rules as R
 from barledger.functions.numbers import MONEY, money, plain_long, plain_money, sum_zeroed
+from barledger.functions.text import python_strip
 from barledger.operators.ledger import FEE_ROW_COLUMNS, KEYS, distinct_invoice_rows, master_log
 from barledger.rules import DEFAULT_RULES, Rules
 
@@ -57,6 +58,10 @@ def is_extra_charge():
     return ~F.lower(F.col("type")).eqNullSafe(F.lit(R.SHIPMENT_TYPE.lower()))
 
 
+# Ledger units per pack class, send-outs left out, carried for the statement.
+PACK_CHECK_COLUMNS = ["master_cases", "master_boxes", "master_singles"]
+
+
 def ledger_totals_input(log: DataFrame, invoices: DataFrame) -> DataFrame:
     """One narrow table of per-row contributions to weekly totals.
 
@@ -68,6 +73,12 @@ def ledger_totals_input(log: DataFrame, invoices: DataFrame) -> DataFrame:
     counted = ~F.col("source").eqNullSafe(F.lit(R.SALES_TEAM_SOURCE))
     pack = F.col("box_or_bar_or_case")
     qty = F.col("line_item_quantity")
+    # Ledger pack units for the statement's cross-check, counted apart from
+    # send-outs by their email or source markers (text trimmed, case folded).
+    email = F.upper(python_strip(F.col("email")))
+    src = F.lower(python_strip(F.col("source")))
+    not_sendout = ~email.eqNullSafe(F.lit(R.SALES_TEAM_EMAIL)) & ~src.eqNullSafe(F.lit(R.SALES_TEAM_SOURCE))
+    units = F.coalesce(qty, F.lit(0))
     from_log = log.select(
         *KEYS,
         product_revenue().alias("revenue"),
@@ -79,6 +90,9 @@ def ledger_totals_input(log: DataFrame, invoices: DataFrame) -> DataFrame:
         F.when((pack == "bar") & counted, qty).alias("singles"),
         F.when(~flag, F.col("total_bars_sold")).alias("sold_bars"),
         F.when(flag, F.col("total_bars_sold")).alias("sendout_bars"),
+        F.when(not_sendout & (pack == "case"), units).alias("master_cases"),
+        F.when(not_sendout & (pack == "box"), units).alias("master_boxes"),
+        F.when(not_sendout & (pack == "bar"), units).alias("master_singles"),
         F.lit(None).cast(MONEY).alias("extra"),
         F.lit(1).alias("log_row"),
     )
@@ -87,7 +101,8 @@ def ledger_totals_input(log: DataFrame, invoices: DataFrame) -> DataFrame:
         *[F.lit(None).cast(t).alias(c) for c, t in [
             ("revenue", MONEY), ("shipping", MONEY), ("tax", MONEY), ("order_ship", MONEY),
             ("cases", "bigint"), ("boxes", "bigint"),
-            ("singles", "bigint"), ("sold_bars", "bigint"), ("sendout_bars", "bigint")]],
+            ("singles", "bigint"), ("sold_bars", "bigint"), ("sendout_bars", "bigint"),
+            ("master_cases", "bigint"), ("master_boxes", "bigint"), ("master_singles", "bigint")]],
         F.when(is_extra_charge(), extra_costs_expr()).cast(MONEY).alias("extra"),
         F.lit(0).alias("log_row"),
     )
@@ -114,6 +129,7 @@ def weekly_totals(log: DataFrame, invoices: DataFrame, rules: Rules = DEFAULT_RU
         F.coalesce(F.sum("singles"), z).cast("bigint").alias("Bars_Sold_This_Week"),
         F.coalesce(F.sum("sold_bars"), z).cast("bigint").alias("Total_Inventory_Sold_Bars"),
         F.coalesce(F.sum("sendout_bars"), z).cast("bigint").alias("sendout_bars"),
+        *[F.coalesce(F.sum(c), z).cast("bigint").alias(c) for c in PACK_CHECK_COLUMNS],
         F.sum("log_row").cast("bigint").alias("log_rows"),
     )
     cogs = F.col("Total_Inventory_Sold_Bars").cast("double") * F.lit(rules.cost_per_bar)
@@ -139,7 +155,7 @@ def summarize(totals: DataFrame, params: DataFrame) -> DataFrame:
         "Cases_Sold_This_Week", "Boxes_Sold_This_Week", "Bars_Sold_This_Week",
         "Total_Inventory_Sold_Bars",
         (F.col("starting_inventory") - F.col("Total_Inventory_Sold_Bars")).alias("Weekly_Ending_Inventory_Bars"),
-        "sendout_bars", "log_rows",
+        "sendout_bars", "log_rows", *PACK_CHECK_COLUMNS,
         F.coalesce(F.col("pos_bars"), F.lit(0)).alias("pos_bars"),
         F.coalesce(F.col("tot_pos_bars"), F.lit(0)).alias("tot_pos_bars"),
     )
