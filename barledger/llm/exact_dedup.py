@@ -34,7 +34,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     shared_length = by_length.where("_n > 1").select("_length")
 
     prefix = F.xxhash64(F.substring("_text", 1, prefix_chars)).alias("_prefix")
-    by_prefix = (rows.select("doc_id", "_length", prefix).join(shared_length, "_length", "left_semi")
+    # An inner join with distinct lengths: a semi-join would be moved below the hash and shuffle the texts.
+    by_prefix = (rows.select("doc_id", "_length", prefix).join(shared_length, "_length")
                  .groupBy("_length", "_prefix").agg(F.count("*").alias("_n"), F.max("doc_id").alias("doc_id")))
     shared_prefix = by_prefix.where("_n > 1").select("_length", "_prefix")
 
