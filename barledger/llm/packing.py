@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -16,10 +17,11 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 PIECES_PER_SHARD = 20_000
 CACHED_WORDS = 300_000
+CACHED_PARTS = 900_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-_SPACE = str.maketrans("\n\t\r\f\v", "     ")
-_WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([.,;:!?]*)")
+# Letters, then ASCII marks without the apostrophe, which can start a token with the letters after it.
+_WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordCache(dict):
@@ -30,16 +32,17 @@ class WordCache(dict):
     most are looked up. The cache is emptied when full, which bounds its memory.
     """
 
-    def __init__(self, tokenizer, limit: int = CACHED_WORDS):
+    def __init__(self, tokenizer, words: int = CACHED_WORDS, parts: int = CACHED_PARTS):
         super().__init__({"": b""})
-        self.tokenizer, self.limit, self.parts = tokenizer, limit, {"": b""}
+        self.tokenizer, self.max_words, self.max_parts, self.parts = tokenizer, words, parts, {"": b""}
 
     def _encode(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            if len(self.parts) >= self.limit:
+            if len(self.parts) >= self.max_parts:
                 self.parts.clear()
-            ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(ids)}I", *ids)
             if len(part) < 100:
                 self.parts[part] = ids
         return ids
@@ -48,14 +51,16 @@ class WordCache(dict):
         found = _WORD_AND_MARKS.fullmatch(word)
         ids = self._encode(found[1]) + self._encode(found[2]) if found else self._encode(word)
         if len(word) < 100:
-            if len(self) >= self.limit:
+            if len(self) >= self.max_words:
                 self.clear()
                 self[""] = b""
             self[word] = ids
         return ids
 
     def ids(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.translate(_SPACE).split(" ")))
+        for space in "\n\t\r\f\v":
+            text = text.replace(space, " ")
+        return b"".join(map(self.__getitem__, text.split(" ")))
 
 
 _CACHES: dict[int, WordCache] = {}
