@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barledger.llm import decontaminate, exact_dedup, language_id, packing, simhash
+from barledger.llm import decontaminate, exact_dedup, language_id, licenses, packing, pii, secret_scan, simhash
 from barledger.llm.sampling import fold
+from barledger.llm.spans import count_kind, spans_text
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +52,25 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of at most 2048 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, with a digest of those found by pattern alone."""
+    found = _table(spark, data_dir, "documents").select("doc_id", secret_scan.secrets_column(F.col("text")).alias("s"))
+    return found.select("doc_id", *[count_kind(F.col("s"), k).alias(f"n_{k}") for k in secret_scan.BASE_KINDS],
+                        F.sha2(spans_text(F.col("s"), secret_scan.BASE_KINDS), 256).alias("base_sha256"),
+                        spans_text(F.col("s")).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, with a digest of that found by strict patterns."""
+    docs = _table(spark, data_dir, "documents")
+    found = docs.select("doc_id", pii.pii_column(F.col("text"), pii.train_candidate_model(docs)).alias("s"))
+    return found.select("doc_id", *[count_kind(F.col("s"), k).alias(f"n_{k}") for k in pii.BASE_KINDS],
+                        F.sha2(spans_text(F.col("s"), pii.BASE_KINDS), 256).alias("base_sha256"),
+                        spans_text(F.col("s")).alias("spans"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and labels in every document."""
+    return licenses.licence_notices(_table(spark, data_dir, "documents"))
