@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barledger.llm import decontaminate, exact_dedup, language_id, licenses, packing, pii, secret_scan, simhash
+from barledger.llm import decontaminate, exact_dedup, language_id, licenses, packing, pii, quality, secret_scan, simhash, toxicity
 from barledger.llm.sampling import fold
 from barledger.llm.spans import count_kind, spans_text
 
@@ -74,3 +74,18 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and labels in every document."""
     return licenses.licence_notices(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled documents outside fold 0."""
+    docs = _table(spark, data_dir, "documents")
+    network = toxicity.train_toxicity_model(docs, _table(spark, data_dir, "labels").where(fold("doc_id") != 0))
+    found = docs.select("doc_id", (fold("doc_id") == 0).alias("held_out"),
+                        toxicity.toxicity_column(F.col("text"), network).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good outside fold 0."""
+    trusted = _table(spark, data_dir, "labels").where((F.col("quality") == 1) & (fold("doc_id") != 0))
+    return quality.text_quality(_table(spark, data_dir, "documents"), trusted)
