@@ -23,6 +23,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Letters, then ASCII marks without the apostrophe, which can start a token with the letters after it.
 _WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
+# The letters that stand for bytes in byte-level vocabularies: printable Latin-1
+# characters for themselves, the others from U+0100 on in order.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
 
 class WordCache(dict):
     """Token ids of white-space separated words, as little-endian bytes.
@@ -35,13 +40,25 @@ class WordCache(dict):
     def __init__(self, tokenizer, words: int = CACHED_WORDS, parts: int = CACHED_PARTS):
         super().__init__({"": b""})
         self.tokenizer, self.max_words, self.max_parts, self.parts = tokenizer, words, parts, {"": b""}
+        # Byte-level models can be asked for a lower-case word directly, which skips the
+        # normalizer. Whether this tokenizer is such a one is tried out on some words.
+        self.direct = False
+        tried = ["a", "word", "straße", "niño", "français", "ÿþ", "zzzqqqxxx"]
+        self.direct = all(self._letters(w) == self._whole(w) for w in tried)
+
+    def _whole(self, part: str) -> list[int]:
+        return self.tokenizer.encode(part, add_special_tokens=False).ids
+
+    def _letters(self, part: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_LETTERS))]
 
     def _encode(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
             if len(self.parts) >= self.max_parts:
                 self.parts.clear()
-            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+            plain = self.direct and part.isalpha() and part.islower() and max(part) < "\u0180"
+            ids = self._letters(part) if plain else self._whole(part)
             ids = struct.pack(f"<{len(ids)}I", *ids)
             if len(part) < 100:
                 self.parts[part] = ids
@@ -78,11 +95,11 @@ def _cache(definition: str) -> WordCache:
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_path: str | None = None,
-                 max_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
+                 max_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID, with_ids: bool = True) -> DataFrame:
     """Tokenizes every text, ends it with ``end_id`` and cuts it where it exceeds ``max_tokens``.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length``,
-    ``ids_crc32``, ``ids`` (unsigned 32-bit little-endian). A null text counts as
+    ``ids_crc32`` and, unless ``with_ids`` is off, ``ids`` (unsigned 32-bit little-endian). A null text counts as
     empty and is one piece of one id.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -90,6 +107,8 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     end = int(end_id).to_bytes(4, "little")
     step = 4 * max_tokens
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    columns = [c.split()[0] for c in schema.split(", ")]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = _cache(definition.value)
@@ -99,12 +118,13 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 ids = words.ids(text or "") + end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at:at + step]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                    row = (doc, piece, at // 4, len(part) // 4, zlib.crc32(part))
+                    rows.append((*row, part) if with_ids else row)
+            out = pd.DataFrame(rows, columns=columns)
             yield out.astype({"doc_id": "Int64"})
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
+        cut, schema)
 
 
 def best_fit(lengths: np.ndarray, max_tokens: int = SEQUENCE_TOKENS, max_documents: int | None = None,
@@ -193,5 +213,5 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     packed as often as they occur; an empty table gives an empty result; other
     columns are ignored. ``limits`` are those of ``pack``.
     """
-    pieces = token_pieces(docs, id_col, text_col, tokenizer_path, max_tokens)
-    return pack(pieces if with_ids else pieces.drop("ids"), docs.count(), max_tokens, **limits)
+    pieces = token_pieces(docs, id_col, text_col, tokenizer_path, max_tokens, with_ids=with_ids)
+    return pack(pieces, docs.count(), max_tokens, **limits)
