@@ -42,21 +42,27 @@ def _suffix(size: int) -> Column:
     return F.col("gram").bitwiseAND(F.lit((1 << 16 * (size - 1)) - 1))
 
 
-def _by_language(docs: pd.DataFrame) -> Iterator[tuple[str, pd.Series]]:
-    yield from docs.groupby("lang")["text"]
+def deal(docs: DataFrame, documents: int) -> DataFrame:
+    """Deals documents into blocks; every later step reads this one shuffle of the texts."""
+    blocks = max(1, -(-documents // DOCUMENTS_PER_BLOCK))
+    return docs.withColumn("block", _block(F.coalesce("doc_id", F.length("text")), blocks)).repartition(blocks, "block")
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``lang``, ``gram``, ``n`` over all whole texts; tasks add up their own first."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for lang, texts in _by_language(pdf):
-                grams = np.concatenate([ngrams(t) for t in texts])
-                codes, distinct = pd.factorize(grams)
-                yield pd.DataFrame({"lang": lang, "gram": distinct.view(np.int64), "n": np.bincount(codes, minlength=len(distinct))})
+def _block(number: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(number.cast("long")), F.lit(blocks))
+
+
+def count_ngrams(dealt: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``lang``, ``gram``, ``n`` over all whole trusted texts; each block adds up its own first."""
+    def count(docs: pd.DataFrame, ids: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"lang": [], "gram": [], "n": []})]
+        for lang, texts in docs[docs["doc_id"].isin(ids["doc_id"].dropna())].groupby("lang")["text"]:
+            codes, distinct = pd.factorize(np.concatenate([ngrams(t) for t in texts]))
+            out.append(pd.DataFrame({"lang": lang, "gram": distinct.view(np.int64), "n": np.bincount(codes, minlength=len(distinct))}))
+        return pd.concat(out[1:] or out).astype({"lang": object})
 
-    return docs.select("lang", "text").mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(
-        F.sum("n").alias("n"))
+    return dealt.groupBy("block").cogroup(trusted.groupBy("block")).applyInPandas(
+        count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
 def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -90,7 +96,7 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
         else:
             table = table.join(lower.withColumnRenamed("gram", "suffix"), ["lang", "suffix"]).select(
                 "lang", "gram", (F.col("own") + F.col("backoff") * F.col("p")).alias("p"))
-        lower = table = checkpointed(table)
+        lower = table
         rows = table.select("lang", F.lit(size).alias("size"), "gram", "p", F.lit(None).cast("double").alias("backoff")).unionByName(
             contexts.select("lang", F.lit(size - 1).alias("size"), F.col("context").alias("gram"),
                             F.lit(None).cast("double").alias("p"), "backoff"))
@@ -124,11 +130,8 @@ def log_probabilities(grams: np.ndarray, model: pd.DataFrame) -> np.ndarray:
     return np.log(p * weight)
 
 
-def perplexity(docs: DataFrame, model: DataFrame, documents: int) -> DataFrame:
+def perplexity(dealt: DataFrame, model: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``n_letters`` and ``perplexity`` per letter (null for a text without any)."""
-    blocks = max(1, -(-documents // DOCUMENTS_PER_BLOCK))
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))).repartition(blocks, "block")
-
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for (block, lang), texts in pdf.groupby(["block", "lang"])["text"]:
@@ -148,9 +151,10 @@ def perplexity(docs: DataFrame, model: DataFrame, documents: int) -> DataFrame:
             value = np.where(sizes > 0, np.exp(-total / np.maximum(sizes, 1)), np.nan)
             out.append(pd.DataFrame({"doc_id": own["doc_id"].astype("Int64"), "lang": lang, "n_letters": sizes,
                                      "perplexity": pd.array(value, "Float64")}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["doc_id", "lang", "n_letters", "perplexity"])
+        out = pd.concat(out) if out else pd.DataFrame(columns=["doc_id", "lang", "n_letters", "perplexity"])
+        return out.astype({"lang": object})
 
-    known = dealt.select("block", "lang", "text").mapInPandas(ask, "block long, lang string, size int, gram long").join(
+    known = dealt.mapInPandas(ask, "block long, lang string, size int, gram long").join(
         model, ["lang", "size", "gram"]).select("block", "lang", "size", "gram", "p", "backoff")
     scored = dealt.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(
         score, "doc_id long, lang string, n_letters long, perplexity double")
@@ -171,8 +175,11 @@ def text_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"))
     ids = trusted.select(F.col(id_col).cast("long").alias("doc_id")).distinct()
-    model = checkpointed(kneser_ney(checkpointed(count_ngrams(rows.join(ids, "doc_id", "left_semi")))))
-    scored = checkpointed(perplexity(rows, model, docs.count()))
+    documents = docs.count()
+    dealt = deal(rows, documents)
+    blocks = max(1, -(-documents // DOCUMENTS_PER_BLOCK))
+    counts = count_ngrams(dealt, ids.withColumn("block", _block(F.col("doc_id"), blocks)))
+    scored = checkpointed(perplexity(dealt, kneser_ney(counts)))
     limits = scored.join(ids, "doc_id", "left_semi").groupBy("lang").agg(
         F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"))
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
