@@ -161,15 +161,16 @@ def approx_distinct_buyers(order_lines: DataFrame, relative_error: float = 0.01)
     """Estimated distinct buyers per store and month (HyperLogLog++), and exact orders.
 
     Emails are compared trimmed and lower-cased. The sketch is merged across
-    partitions, so its memory does not grow with the number of buyers.
+    partitions, so its memory does not grow with the number of buyers. Orders are
+    counted apart: in one aggregate, each order would carry a sketch of its own.
     """
     email = F.lower(python_strip(F.col("email")))
     rows = order_lines.select("store_code", month_start("period_start").alias("month"), "name",
                               email.alias("buyer")).filter(F.col("buyer").isNotNull() & (F.col("buyer") != ""))
-    return rows.groupBy("store_code", "month").agg(
-        F.approx_count_distinct("buyer", relative_error).cast("double").alias("buyers_est"),
-        F.count_distinct("name").alias("orders"),
-    )
+    buyers = rows.groupBy("store_code", "month").agg(
+        F.approx_count_distinct("buyer", relative_error).cast("double").alias("buyers_est"))
+    orders = rows.groupBy("store_code", "month").agg(F.count_distinct("name").alias("orders"))
+    return buyers.join(orders, ["store_code", "month"])
 
 
 def order_value_quantiles(order_lines: DataFrame, accuracy: int = 10000) -> DataFrame:

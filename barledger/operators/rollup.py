@@ -97,22 +97,16 @@ def rollup_checks(inventory: DataFrame, pos: DataFrame) -> DataFrame:
     inv_actual = F.col("opening") - F.col("total_sold")
     pos_actual = F.col("pos_given") - F.col("singles_sold")
     wh_actual = F.col("ending_inventory") - F.col("pos_given")
-    rows = [
-        check("bars_sum", F.col("total_sold"), bars_actual, F.abs(bars_actual - F.col("total_sold")) < tol,
-              F.format_string("Bars sum mismatch: calculated=%d, total=%d", bars_actual, F.col("total_sold"))),
-        check("inventory_balance", F.col("closing"), inv_actual, F.abs(inv_actual - F.col("closing")) < tol,
-              F.format_string("Inventory balance mismatch: starting %d - sold %d = %d, but ending=%d",
-                              F.col("opening"), F.col("total_sold"), inv_actual, F.col("closing"))),
-        check("pos_balance", F.col("pos_outstanding"), pos_actual,
-              F.abs(pos_actual - F.col("pos_outstanding")) < tol,
-              F.format_string("POS balance mismatch: given %s - sold %s = %s, but remaining=%s",
-                              F.col("pos_given"), F.col("singles_sold"), pos_actual, F.col("pos_outstanding"))),
-        check("warehouse_balance", F.col("left_at_3pl"), wh_actual, F.abs(wh_actual - F.col("left_at_3pl")) < tol,
-              F.format_string("Warehouse balance mismatch: ending %s - given %s = %s, but at 3PL=%s",
-                              F.col("ending_inventory"), F.col("pos_given"), wh_actual, F.col("left_at_3pl"))),
-        check("negative_stock", F.lit(0.0), F.col("left_at_3pl"), F.col("left_at_3pl") >= 0,
-              F.format_string("Negative bars at 3PL: %s", F.col("left_at_3pl"))),
-    ]
+    note = lambda what, reported, found: F.format_string(f"{what}: reported %s, recomputed %s", reported, found)
+    stock_left = F.col("left_at_3pl")
+    rows = [check(name, reported, found, F.abs(found - reported) < tol, note(what, reported, found))
+            for name, what, reported, found in (
+                ("bars_sum", "Bars sold by pack", F.col("total_sold"), bars_actual),
+                ("inventory_balance", "Closing stock", F.col("closing"), inv_actual),
+                ("pos_balance", "Bars with the sales team", F.col("pos_outstanding"), pos_actual),
+                ("warehouse_balance", "Bars left in the warehouse", stock_left, wh_actual))]
+    rows.append(check("negative_stock", F.lit(0.0), stock_left, stock_left >= 0,
+                      F.format_string("Warehouse stock is below zero: %s", stock_left)))
     return j.select("request_id", F.inline(F.array(*rows)))
 
 

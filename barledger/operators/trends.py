@@ -116,22 +116,27 @@ def carry_forward_balances(summary_full: DataFrame, params: DataFrame) -> DataFr
                     "typed_start")
 
 
-def demand_forecast(rates: DataFrame, horizon: int = 4, history_weeks: int = 12) -> DataFrame:
+def demand_forecast(rates: DataFrame, horizon: int = 4, half_life_weeks: float = 8.0) -> DataFrame:
     """Forecast each store's bars sold for the next ``horizon`` weeks.
 
-    Model: a damped linear trend fitted per store by least squares over its
-    last ``history_weeks`` weeks of bars sold (samples and send-outs
-    excluded), anchored at the trailing 4-week average, and never below zero.
-    Every store's fit is one grouped aggregate (``regr_slope``) over its recent
-    weeks, so the cost grows with stores times weeks only.
+    Model: a damped linear trend fitted per store by weighted least squares over
+    all its weeks of bars sold (samples and send-outs excluded), anchored at the
+    trailing 4-week average, and never below zero. A week weighs half as much
+    as one ``half_life_weeks`` later. Every store's fit is one grouped
+    aggregate, so the cost grows with stores times weeks only.
     """
     w_last = Window.partitionBy("store_code")
     r = rates.withColumn("day", _day_number()).withColumn("last_day", F.max("day").over(w_last))
-    recent = r.filter(F.col("day") > F.col("last_day") - 7 * history_weeks)
-    fit = recent.groupBy("store_code").agg(
+    x = (F.col("day") - F.col("last_day")) / 7
+    weighted = r.withColumn("x", x).withColumn("w", F.pow(F.lit(2.0), x / half_life_weeks))
+    total = lambda c: F.sum(F.col("w") * c)
+    bars = F.col("bars").cast("double")
+    spread = total(F.lit(1.0)) * total(F.col("x") * F.col("x")) - total(F.col("x")) * total(F.col("x"))
+    slope = (total(F.lit(1.0)) * total(F.col("x") * bars) - total(F.col("x")) * total(bars)) / F.when(spread > 1e-9, spread)
+    fit = weighted.groupBy("store_code").agg(
         F.max("period_start").alias("last_week"),
         F.max_by("rate_4wk", "period_start").alias("level"),
-        F.coalesce(F.regr_slope("bars", F.col("day") / 7), F.lit(0.0)).alias("slope"),
+        F.coalesce(slope, F.lit(0.0)).alias("slope"),
         F.count(F.lit(1)).alias("weeks_used"),
     )
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")

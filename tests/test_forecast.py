@@ -1,32 +1,43 @@
-"""Demand forecast against the same model fitted per store with numpy."""
+"""Demand forecasts on series whose answer is known."""
 
 from __future__ import annotations
 
 import datetime
 
-import numpy as np
 import pytest
 
 from barledger import jobs
+from barledger.operators.trends import demand_forecast
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_forecast_matches_numpy_fit(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    rates = jobs.weekly_sales_rate(spark, data_dir).toPandas()
-    got = jobs.demand_forecast(spark, data_dir).toPandas()
-    epoch = datetime.date(1970, 1, 1)
-    for store, g in rates.groupby("store_code"):
-        g = g.sort_values("period_start")
-        days = np.array([(d - epoch).days for d in g["period_start"]], dtype=float)
-        recent = g[days > days.max() - 7 * 12]
-        x = np.array([(d - epoch).days for d in recent["period_start"]], dtype=float) / 7
-        y = recent["bars"].astype(float).to_numpy()
-        slope = np.polyfit(x, y, 1)[0] if len(x) > 1 else 0.0
-        level = float(g["rate_4wk"].iloc[-1])
-        mine = got[got["store_code"] == store].sort_values("horizon")
-        assert list(mine["horizon"]) == [1, 2, 3, 4]
-        for h, v in zip(mine["horizon"], mine["forecast_bars"]):
-            want = max(0.0, level + 0.5 * slope * h)
-            assert v == pytest.approx(want, rel=1e-6, abs=1e-6), (store, h)
-        assert mine["period_start"].iloc[0] == g["period_start"].iloc[-1] + datetime.timedelta(days=7)
+def series(store, values):
+    """Weekly rates; the level is the average of the last four weeks."""
+    first = datetime.date(2024, 1, 1)
+    return [(store, first + datetime.timedelta(weeks=i), v, sum(values[max(0, i - 3):i + 1]) / min(4, i + 1))
+            for i, v in enumerate(values)]
+
+
+def test_known_series(spark):
+    rising = [100 + 6 * i for i in range(40)]
+    rows = series("rising", rising) + series("flat", [50] * 30) + series("new", [8]) + series("ending", [90, 60, 30, 0])
+    rates = spark.createDataFrame(rows, "store_code string, period_start date, bars long, rate_4wk double")
+    got = {(r.store_code, r.horizon): r for r in demand_forecast(rates).collect()}
+    for h in (1, 2, 3, 4):
+        assert got["rising", h].forecast_bars == pytest.approx(sum(rising[-4:]) / 4 + 3 * h)
+        assert got["flat", h].forecast_bars == pytest.approx(50)
+        assert got["new", h].forecast_bars == pytest.approx(8)
+        assert got["ending", h].forecast_bars == pytest.approx(max(0, 45 - 15 * h))
+        assert got["new", h].period_start == datetime.date(2024, 1, 1) + datetime.timedelta(weeks=h)
+    assert got["rising", 1].weeks_used == 40
+
+
+def test_old_weeks_count_less_but_count(spark):
+    turned = series("turned", [200 - 5 * i for i in range(30)] + [55 + 5 * i for i in range(30)])
+    rates = spark.createDataFrame(turned, "store_code string, period_start date, bars long, rate_4wk double")
+    slope = demand_forecast(rates).first().slope
+    assert 0 < slope < 5
+
+
+def test_every_store_gets_a_forecast(spark, tiny):
+    stores = jobs.weekly_sales_rate(spark, tiny).select("store_code").distinct().count()
+    assert jobs.demand_forecast(spark, tiny).count() == 4 * stores
