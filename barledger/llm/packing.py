@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-PIECES_PER_SHARD = 20_000
-CACHED_WORDS = 300_000
-CACHED_PARTS = 900_000
+PIECES_PER_SHARD = 10_000
+ROWS_AT_ONCE = 1000
+CACHED_WORDS = 200_000
+CACHED_PARTS = 450_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Letters, then ASCII marks without the apostrophe, which can start a token with the letters after it.
@@ -113,15 +114,18 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = _cache(definition.value)
         for pdf in batches:
-            rows = []
-            for doc, text in zip(pdf["doc_id"], pdf["text"]):
-                ids = words.ids(text or "") + end
-                for piece, at in enumerate(range(0, len(ids), step)):
-                    part = ids[at:at + step]
-                    row = (doc, piece, at // 4, len(part) // 4, zlib.crc32(part))
-                    rows.append((*row, part) if with_ids else row)
-            out = pd.DataFrame(rows, columns=columns)
-            yield out.astype({"doc_id": "Int64"})
+            for at in range(0, len(pdf), ROWS_AT_ONCE):
+                yield pieces(words, pdf.iloc[at:at + ROWS_AT_ONCE])
+
+    def pieces(words: WordCache, pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for doc, text in zip(pdf["doc_id"], pdf["text"]):
+            ids = words.ids(text or "") + end
+            for piece, at in enumerate(range(0, len(ids), step)):
+                part = ids[at:at + step]
+                row = (doc, piece, at // 4, len(part) // 4, zlib.crc32(part))
+                rows.append((*row, part) if with_ids else row)
+        return pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
         cut, schema)
