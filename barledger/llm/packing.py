@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 PIECES_PER_SHARD = 10_000
+LETTERS_PER_TOKEN = 4
 ROWS_AT_ONCE = 1000
 CACHED_WORDS = 200_000
 CACHED_PARTS = 450_000
@@ -181,19 +182,19 @@ def best_fit(lengths: np.ndarray, max_tokens: int = SEQUENCE_TOKENS, max_documen
     return bins, offsets
 
 
-def pack(pieces: DataFrame, documents: int, max_tokens: int = SEQUENCE_TOKENS, max_documents: int | None = None,
+def pack(pieces: DataFrame, expected_pieces: int, max_tokens: int = SEQUENCE_TOKENS, max_documents: int | None = None,
          max_attention: float | None = None, weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
          score: str = "norm", pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, without gaps or overlaps.
 
     Pieces are dealt by a hash of their content into shards of about
-    ``pieces_per_shard`` (``documents`` sets how many), and every shard is packed
+    ``pieces_per_shard`` (``expected_pieces`` sets how many), and every shard is packed
     on its own. A shard this size fills all but its last few sequences, so
     sharding costs well under one sequence in a thousand. By default only
     tokens bind: the limits on pieces and attention cost are those a full
     sequence can't exceed.
     """
-    shards = max(1, -(-documents // pieces_per_shard))
+    shards = max(1, -(-expected_pieces // pieces_per_shard))
     columns = [c for c in pieces.columns if c != "_shard"]
     kinds = dict(pieces.dtypes)
     shard = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", "length"), F.lit(shards))
@@ -218,4 +219,6 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     columns are ignored. ``limits`` are those of ``pack``.
     """
     pieces = token_pieces(docs, id_col, text_col, tokenizer_path, max_tokens, with_ids=with_ids)
-    return pack(pieces, docs.count(), max_tokens, **limits)
+    # Long texts are many pieces: count one per document and one more for every full piece of text.
+    documents, letters = docs.agg(F.count("*"), F.coalesce(F.sum(F.length(text_col)), F.lit(0))).first()
+    return pack(pieces, documents + letters // (LETTERS_PER_TOKEN * max_tokens), max_tokens, **limits)
