@@ -43,25 +43,25 @@ def _suffix(size: int) -> Column:
 
 
 def deal(docs: DataFrame, documents: int) -> DataFrame:
-    """Deals documents into blocks; every later step reads this one shuffle of the texts."""
+    """Deals documents into blocks; asking for n-grams and scoring share this one shuffle of the texts."""
     blocks = max(1, -(-documents // DOCUMENTS_PER_BLOCK))
-    return docs.withColumn("block", _block(F.coalesce("doc_id", F.length("text")), blocks)).repartition(blocks, "block")
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
+    return docs.withColumn("block", block).repartition(blocks, "block")
 
 
-def _block(number: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(number.cast("long")), F.lit(blocks))
+def count_ngrams(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``lang``, ``gram``, ``n`` over all whole texts whose ``doc_id`` is in ``trusted``.
 
+    Texts are counted where they are read and only counts are shuffled, as long
+    as Spark finds the ids small enough to broadcast; otherwise the join shuffles.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for lang, texts in pdf.groupby("lang")["text"]:
+                codes, distinct = pd.factorize(np.concatenate([ngrams(t) for t in texts]))
+                yield pd.DataFrame({"lang": lang, "gram": distinct.view(np.int64), "n": np.bincount(codes, minlength=len(distinct))})
 
-def count_ngrams(dealt: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``lang``, ``gram``, ``n`` over all whole trusted texts; each block adds up its own first."""
-    def count(docs: pd.DataFrame, ids: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"lang": [], "gram": [], "n": []})]
-        for lang, texts in docs[docs["doc_id"].isin(ids["doc_id"].dropna())].groupby("lang")["text"]:
-            codes, distinct = pd.factorize(np.concatenate([ngrams(t) for t in texts]))
-            out.append(pd.DataFrame({"lang": lang, "gram": distinct.view(np.int64), "n": np.bincount(codes, minlength=len(distinct))}))
-        return pd.concat(out[1:] or out).astype({"lang": object})
-
-    return dealt.groupBy("block").cogroup(trusted.groupBy("block")).applyInPandas(
+    return docs.join(trusted, "doc_id", "left_semi").select("lang", "text").mapInPandas(
         count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
@@ -96,8 +96,8 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
         else:
             table = table.join(lower.withColumnRenamed("gram", "suffix"), ["lang", "suffix"]).select(
                 "lang", "gram", (F.col("own") + F.col("backoff") * F.col("p")).alias("p"))
-        lower = table
-        rows = table.select("lang", F.lit(size).alias("size"), "gram", "p", F.lit(None).cast("double").alias("backoff")).unionByName(
+        lower = checkpointed(table)  # read twice below; else each level would repeat all those before it
+        rows = lower.select("lang", F.lit(size).alias("size"), "gram", "p", F.lit(None).cast("double").alias("backoff")).unionByName(
             contexts.select("lang", F.lit(size - 1).alias("size"), F.col("context").alias("gram"),
                             F.lit(None).cast("double").alias("p"), "backoff"))
         out = rows if out is None else out.unionByName(rows)
@@ -175,11 +175,8 @@ def text_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"))
     ids = trusted.select(F.col(id_col).cast("long").alias("doc_id")).distinct()
-    documents = docs.count()
-    dealt = deal(rows, documents)
-    blocks = max(1, -(-documents // DOCUMENTS_PER_BLOCK))
-    counts = count_ngrams(dealt, ids.withColumn("block", _block(F.col("doc_id"), blocks)))
-    scored = checkpointed(perplexity(dealt, kneser_ney(counts)))
+    model = checkpointed(kneser_ney(checkpointed(count_ngrams(rows, ids))))
+    scored = checkpointed(perplexity(deal(rows, docs.count()), model))
     limits = scored.join(ids, "doc_id", "left_semi").groupBy("lang").agg(
         F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"))
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
