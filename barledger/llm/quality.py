@@ -20,6 +20,7 @@ from barledger.session import checkpointed
 ORDER = 4
 SYMBOLS = 1 << 16
 DOCUMENTS_PER_BLOCK = 4000
+FILTER_BITS = 1 << 26
 QUANTILE = 0.98
 UNKNOWN = "und"
 
@@ -49,11 +50,27 @@ def deal(docs: DataFrame, documents: int) -> DataFrame:
     return docs.withColumn("block", block).repartition(blocks, "block")
 
 
+def _maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose ``doc_id`` isn't in ``ids``; none that is in it goes.
+
+    Ids are hashed to FILTER_BITS bits, at most 8 MB to broadcast however many
+    ids there are. The more ids, the more other rows stay, so an exact join follows.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = ids.where("doc_id is not null").select(place.alias("place")).groupBy(
+        F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("shiftright(byte, position % 8) & 1 = 1")
+    return docs.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "bucket").withColumns(
+        {"byte": byte, "position": position.cast("int")}).where(is_set).select(*docs.columns)
+
+
 def count_ngrams(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``lang``, ``gram``, ``n`` over all whole texts whose ``doc_id`` is in ``trusted``.
 
-    Texts are counted where they are read and only counts are shuffled, as long
-    as Spark finds the ids small enough to broadcast; otherwise the join shuffles.
+    A filter of bounded size drops most other texts before the join, so that
+    few are shuffled where the ids are too many to broadcast.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -61,7 +78,7 @@ def count_ngrams(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                 codes, distinct = pd.factorize(np.concatenate([ngrams(t) for t in texts]))
                 yield pd.DataFrame({"lang": lang, "gram": distinct.view(np.int64), "n": np.bincount(codes, minlength=len(distinct))})
 
-    return docs.join(trusted, "doc_id", "left_semi").select("lang", "text").mapInPandas(
+    return _maybe_in(docs, trusted).join(trusted, "doc_id", "left_semi").select("lang", "text").mapInPandas(
         count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
