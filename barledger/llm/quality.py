@@ -20,6 +20,7 @@ from barledger.session import checkpointed
 ORDER = 4
 SYMBOLS = 1 << 16
 DOCUMENTS_PER_BLOCK = 4000
+FILTER_BITS = 1 << 26
 QUANTILE = 0.98
 UNKNOWN = "und"
 
@@ -49,19 +50,32 @@ def deal(docs: DataFrame, documents: int) -> DataFrame:
     return docs.withColumn("block", block).repartition(blocks, "block")
 
 
-def count_ngrams(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``lang``, ``gram``, ``n`` over all whole texts whose ``doc_id`` is in ``trusted``.
+def select_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``lang`` and ``text`` of the documents whose ``doc_id`` is in ``ids``, which has each id once.
 
-    Texts are counted where they are read and only counts are shuffled, as long
-    as Spark finds the ids small enough to broadcast; otherwise the join shuffles.
+    The join shuffles texts, so a filter drops most others where they are read.
+    It hashes ids to FILTER_BITS bits, at most 8 MB to broadcast however many ids
+    there are; the more ids, the more other texts reach the join, which is exact.
+    An inner join keeps this order: Spark would move a semi join below the filter.
     """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    byte = F.expr("cast(conv(hex(substring(bits, cast(position div 8 as int) + 1, 1)), 16, 10) as int)")
+    likely = docs.withColumns({"bucket": F.bitmap_bucket_number(place), "position": F.bitmap_bit_position(place)}).join(
+        F.broadcast(bits), "bucket").where(F.getbit(byte, F.expr("cast(position % 8 as int)")) == 1)
+    return likely.select("doc_id", "lang", "text").join(ids.hint("merge"), "doc_id").select("lang", "text")
+
+
+def count_ngrams(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``lang``, ``gram``, ``n`` over all whole texts whose ``doc_id`` is in ``trusted``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for lang, texts in pdf.groupby("lang")["text"]:
                 codes, distinct = pd.factorize(np.concatenate([ngrams(t) for t in texts]))
                 yield pd.DataFrame({"lang": lang, "gram": distinct.view(np.int64), "n": np.bincount(codes, minlength=len(distinct))})
 
-    return docs.join(trusted, "doc_id", "left_semi").select("lang", "text").mapInPandas(
+    return select_documents(docs, trusted).mapInPandas(
         count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
