@@ -115,16 +115,17 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
             contexts.select("lang", F.lit(size - 1).alias("size"), F.col("context").alias("gram"),
                             F.lit(None).cast("double").alias("p"), "backoff"))
         out = rows if out is None else out.unionByName(rows)
-    return out.groupBy("lang", "size", "gram").agg(F.max("p").alias("p"), F.max("backoff").alias("backoff"))
+    # Single precision is ample for perplexity and halves what each block receives.
+    return out.groupBy("lang", "size", "gram").agg(*[F.max(c).cast("float").alias(c) for c in ("p", "backoff")])
 
 
 def _needed(grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """All shorter n-grams that may be looked up for some distinct four-letter ones."""
+    """All n-grams that may be looked up for some distinct four-letter ones, sorted, as that compresses better."""
     yield ORDER, grams
     for size in range(ORDER - 1, -1, -1):
         mask = np.uint64((1 << 16 * (size + 1)) - 1)
         tail = pd.unique(grams & mask)  # one letter more than size
-        yield size, pd.unique(np.concatenate([tail >> np.uint64(16), tail & np.uint64((1 << 16 * size) - 1)]))
+        yield size, np.unique(np.concatenate([tail >> np.uint64(16), tail & np.uint64((1 << 16 * size) - 1)]))
 
 
 def log_probabilities(grams: np.ndarray, model: pd.DataFrame) -> np.ndarray:
@@ -149,7 +150,7 @@ def perplexity(dealt: DataFrame, model: DataFrame) -> DataFrame:
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for (block, lang), texts in pdf.groupby(["block", "lang"])["text"]:
-                grams = pd.unique(np.concatenate([pd.unique(ngrams(t)) for t in texts]))
+                grams = np.unique(np.concatenate([pd.unique(ngrams(t)) for t in texts]))
                 for size, some in _needed(grams):
                     yield pd.DataFrame({"block": block, "lang": lang, "size": size, "gram": some.view(np.int64)})
 
