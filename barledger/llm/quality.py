@@ -12,8 +12,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barledger.session import checkpointed
 
@@ -25,6 +27,19 @@ QUANTILE = 0.98
 UNKNOWN = "und"
 
 
+@F.pandas_udf(T.BinaryType())
+def packed(text: pd.Series) -> pd.Series:
+    """Texts compressed one by one, which takes a good deal less of a shuffle than its own compression."""
+    pack = zstandard.ZstdCompressor().compress
+    return text.map(lambda t: pack(t.encode("utf-8", "surrogatepass")))
+
+
+def unpacked(texts: pd.Series) -> Iterator[str]:
+    """The texts that ``packed`` compressed, one at a time."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (unpack(t).decode("utf-8", "surrogatepass") for t in texts)
+
+
 def ngrams(text: str | None) -> np.ndarray:
     """Four-letter sequences of a text as 64-bit numbers, 16 bits a letter.
 
@@ -44,14 +59,14 @@ def _suffix(size: int) -> Column:
 
 
 def deal(docs: DataFrame, documents: int) -> DataFrame:
-    """Deals documents into blocks; asking for n-grams and scoring share this one shuffle of the texts."""
+    """Deals documents, their texts packed, into blocks; asking for n-grams and scoring share this one shuffle."""
     blocks = max(1, -(-documents // DOCUMENTS_PER_BLOCK))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
-    return docs.withColumn("block", block).repartition(blocks, "block")
+    return docs.select("doc_id", "lang", packed("text").alias("text"), block.alias("block")).repartition(blocks, "block")
 
 
 def select_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``lang`` and ``text`` of the documents whose ``doc_id`` is in ``ids``, which has each id once.
+    """``lang`` and packed ``text`` of the documents whose ``doc_id`` is in ``ids``, which has each id once.
 
     The join shuffles texts, so a filter drops most others where they are read.
     It hashes ids to FILTER_BITS bits, at most 8 MB to broadcast however many ids
@@ -64,7 +79,7 @@ def select_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     byte = F.expr("cast(conv(hex(substring(bits, cast(position div 8 as int) + 1, 1)), 16, 10) as int)")
     likely = docs.withColumns({"bucket": F.bitmap_bucket_number(place), "position": F.bitmap_bit_position(place)}).join(
         F.broadcast(bits), "bucket").where(F.getbit(byte, F.expr("cast(position % 8 as int)")) == 1)
-    return likely.select("doc_id", "lang", "text").join(ids.hint("merge"), "doc_id").select("lang", "text")
+    return likely.select("doc_id", "lang", packed("text").alias("text")).join(ids.hint("merge"), "doc_id").select("lang", "text")
 
 
 def count_ngrams(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -72,7 +87,7 @@ def count_ngrams(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for lang, texts in pdf.groupby("lang")["text"]:
-                codes, distinct = pd.factorize(np.concatenate([ngrams(t) for t in texts]))
+                codes, distinct = pd.factorize(np.concatenate([ngrams(t) for t in unpacked(texts)]))
                 yield pd.DataFrame({"lang": lang, "gram": distinct.view(np.int64), "n": np.bincount(codes, minlength=len(distinct))})
 
     return select_documents(docs, trusted).mapInPandas(
@@ -115,8 +130,7 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
             contexts.select("lang", F.lit(size - 1).alias("size"), F.col("context").alias("gram"),
                             F.lit(None).cast("double").alias("p"), "backoff"))
         out = rows if out is None else out.unionByName(rows)
-    # Single precision is ample for perplexity and halves what each block receives.
-    return out.groupBy("lang", "size", "gram").agg(*[F.max(c).cast("float").alias(c) for c in ("p", "backoff")])
+    return out.groupBy("lang", "size", "gram").agg(F.max("p").alias("p"), F.max("backoff").alias("backoff"))
 
 
 def _needed(grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -150,7 +164,7 @@ def perplexity(dealt: DataFrame, model: DataFrame) -> DataFrame:
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for (block, lang), texts in pdf.groupby(["block", "lang"])["text"]:
-                grams = np.unique(np.concatenate([pd.unique(ngrams(t)) for t in texts]))
+                grams = np.unique(np.concatenate([pd.unique(ngrams(t)) for t in unpacked(texts)]))
                 for size, some in _needed(grams):
                     yield pd.DataFrame({"block": block, "lang": lang, "size": size, "gram": some.view(np.int64)})
 
@@ -158,7 +172,7 @@ def perplexity(dealt: DataFrame, model: DataFrame) -> DataFrame:
         out = []
         for lang, own in pdf.groupby("lang"):
             model = known[known["lang"] == lang]
-            grams = [ngrams(t) for t in own["text"]]
+            grams = [ngrams(t) for t in unpacked(own["text"])]
             sizes = np.array([len(g) for g in grams])
             codes, distinct = pd.factorize(np.concatenate(grams))
             logs = log_probabilities(distinct, model)[codes]
