@@ -73,12 +73,14 @@ def run_combined_report(spark: SparkSession, rollup_requests: DataFrame, report_
     """Writes the combined log, statement and one workbook per request under ``out_dir``.
 
     Returns one row per request: paths listed, paths used, combined log rows,
-    statement lines and whether a workbook was written. A request whose log
-    would not fit in one sheet fails with ``SheetTooLarge`` before anything of
-    it is written; rows are never cut.
+    statement lines and whether a workbook was written. ``report_status`` has the
+    status of every listed path. A request whose log would not fit in one sheet
+    gets no workbook and is listed with its row count under
+    ``workbook_rejections``; the others go on, and rows are never cut.
     """
     choice = reports.report_sheet_choice_full(report_cells)
     status = checkpointed(reports.report_scan_status(rollup_requests, report_files, report_cells))
+    status.write.mode("overwrite").parquet(os.path.join(out_dir, "report_status"))
     metrics = reports.report_metrics(reports.report_metric_map(report_cells, choice))
     usable = checkpointed(rollup.usable_reports(status, metrics, reports.report_periods(choice)))
     inv, pos = rollup.rollup_inventory(usable), rollup.rollup_pos(usable)
@@ -86,22 +88,23 @@ def run_combined_report(spark: SparkSession, rollup_requests: DataFrame, report_
                                           rollup.rollup_checks(inv, pos))
 
     log_path, st_path = os.path.join(out_dir, "combined_log"), os.path.join(out_dir, "combined_statement")
-    (rollup.combined_log(status, rollup.saved_log_rows(report_cells, choice))
-     .hint("rebalance", "request_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    found = rollup.combined_log(status, rollup.saved_log_rows(report_cells, choice))
+    (found.hint("rebalance", "request_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("request_id").parquet(log_path))
     statement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("request_id").parquet(st_path)
-    log = spark.read.parquet(log_path)
-    st = spark.read.parquet(st_path)
+    # With declared schemas, since nothing is stored when no request has a readable report.
+    log = spark.read.schema(found.schema).parquet(log_path)
+    st = spark.read.schema(statement.schema).parquet(st_path)
 
-    oversized = log.groupBy("request_id").count().filter(F.col("count") > MAX_SHEET_DATA_ROWS)
-    too_big = [r.request_id for r in oversized.limit(10).collect()]
-    if too_big:
-        raise SheetTooLarge(f"requests {too_big} have more log rows than one sheet holds")
+    log_rows = log.groupBy("request_id").agg(F.count(F.lit(1)).alias("log_rows"))
+    rejected_path = os.path.join(out_dir, "workbook_rejections")
+    log_rows.filter(F.col("log_rows") > MAX_SHEET_DATA_ROWS).write.mode("overwrite").parquet(rejected_path)
+    rejected = spark.read.parquet(rejected_path).select("request_id", F.lit(True).alias("rejected"))
 
-    labels = st.select("request_id", "line_no", escape_formula("Metric").alias("Metric"), "Value",
+    labels = st.join(rejected, "request_id", "left_anti").select("request_id", "line_no", escape_formula("Metric").alias("Metric"), "Value",
                        escape_formula("Note").alias("Note"))
-    sheets = (log.select("request_id", "file_no", "sheet_row", *LOG_SHEET_HEADER).groupBy("request_id")
+    sheets = (log.join(rejected, "request_id", "left_anti").select("request_id", "file_no", "sheet_row", *LOG_SHEET_HEADER).groupBy("request_id")
               .cogroup(labels.groupBy("request_id"))
               .applyInPandas(_export_request(os.path.join(out_dir, "workbooks")), SHEETS_SCHEMA))
     sheets.write.mode("overwrite").parquet(os.path.join(out_dir, "workbook_sheets"))
@@ -109,10 +112,9 @@ def run_combined_report(spark: SparkSession, rollup_requests: DataFrame, report_
     listed = status.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("files_listed"),
         F.count(F.when(F.col("status") == "ok", 1)).alias("files_used"))
-    log_rows = log.groupBy("request_id").agg(F.count(F.lit(1)).alias("log_rows"))
     lines = st.groupBy("request_id").agg(F.count(F.lit(1)).alias("statement_lines"))
-    j = listed.join(log_rows, "request_id", "left").join(lines, "request_id", "left")
+    j = listed.join(log_rows, "request_id", "left").join(lines, "request_id", "left").join(rejected, "request_id", "left")
     lr, sl = F.coalesce("log_rows", F.lit(0)), F.coalesce("statement_lines", F.lit(0))
     return j.select(F.col("request_id").cast("bigint"), F.col("files_listed").cast("bigint"),
                     F.col("files_used").cast("bigint"), lr.cast("bigint").alias("log_rows"),
-                    sl.cast("bigint").alias("statement_lines"), (lr + sl > 0).alias("written"))
+                    sl.cast("bigint").alias("statement_lines"), ((lr + sl > 0) & F.col("rejected").isNull()).alias("written"))
