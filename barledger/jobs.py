@@ -196,6 +196,18 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.approx_distinct_buyers(ol)
 
 
+def pack_mix_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of bars, boxes and cases sold per store, week and sales channel."""
+    (ol,) = _tables(spark, data_dir, "order_lines")
+    return orders.pack_mix_by_channel(ol)
+
+
+def repeat_buyer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each week's buyers who bought before, per store."""
+    (ol,) = _tables(spark, data_dir, "order_lines")
+    return orders.repeat_buyer_rate(ol)
+
+
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate order-value percentiles per store and month."""
     (ol,) = _tables(spark, data_dir, "order_lines")

@@ -173,6 +173,39 @@ def approx_distinct_buyers(order_lines: DataFrame, relative_error: float = 0.01)
     return buyers.join(orders, ["store_code", "month"])
 
 
+def pack_mix_by_channel(order_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Packs sold per store, week and sales channel, and each pack class's share of them.
+
+    All lines of an order take the channel of its first line that names one.
+    Orders are summed before channels, so a busy channel is never gathered.
+    """
+    packs = {"bars": "bar", "boxes": "box", "cases": "case"}
+    lines = order_rows(distinct_order_lines(order_lines), rules)
+    orders = lines.groupBy(*KEYS, "order_ID").agg(first_present("source").alias("channel"), *[
+        F.sum(F.when(F.col("box_or_bar_or_case") == pack, F.col("line_item_quantity"))).alias(c) for c, pack in packs.items()])
+    g = orders.groupBy(*KEYS, "channel").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in packs])
+    sold = F.nullif(F.col("bars") + F.col("boxes") + F.col("cases"), F.lit(0))
+    return g.select("*", *[(F.col(c) / sold).alias(f"{pack}_share") for c, pack in packs.items()])
+
+
+def repeat_buyer_rate(order_lines: DataFrame) -> DataFrame:
+    """Buyers per store and week, and how many of them ordered in an earlier week.
+
+    An order counts once, in its first week, for every email on its lines.
+    Buyers are emails within a store, trimmed and lower-cased.
+    """
+    lines = order_lines.select(*ORDER_KEY, "period_start", F.lower(python_strip(F.col("email"))).alias("buyer"))
+    placed = lines.groupBy(*ORDER_KEY).agg(F.min("period_start").alias("period_start"))
+    buyers = lines.filter(F.col("buyer") != "").select(*ORDER_KEY, "buyer").distinct().join(placed, ORDER_KEY)
+    # A buyer's weeks are at most as many as the calendar has.
+    weeks = buyers.groupBy("store_code", "buyer").agg(
+        F.min("period_start").alias("first_week"), F.collect_set("period_start").alias("weeks"))
+    active = weeks.select("store_code", "first_week", F.explode("weeks").alias("period_start"))
+    g = active.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("buyers"),
+                                  F.count_if(F.col("period_start") > F.col("first_week")).alias("repeat_buyers"))
+    return g.withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
+
+
 def order_value_quantiles(order_lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile order value per store and month.
 
