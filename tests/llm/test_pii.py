@@ -52,6 +52,17 @@ def test_model_selects_what_looks_like_personal_data(spark, make_docs, sf001):
     assert rows[1] == [] and [s.kind for s in rows[2]] == ["email"]
 
 
+def test_loose_numbers_and_addresses_are_reported(spark, make_docs, sf001):
+    model = train_candidate_model(spark.read.parquet(f"{sf001}/documents.parquet"))
+    personal = ["609-555-0132", "(609) 555-0132", "0171/5550132", "030 5550132", "020 7946 0958", "01 23 45 67 89",
+                "jane (at) example (dot) com", "jane.doe[at]mail.example.org", "jane [at] example.com", "4111.1111.1111.1111"]
+    other = ["2023-07-14", "14.07.2023", "$ 1.250.000", "12 500 000", "1299.50", "1805396481774514", "noon (at) work"]
+    texts = [f"then we saw {x} there" for x in personal + other]
+    found = make_docs(list(enumerate(texts))).select("doc_id", pii_column(F.col("text"), model).alias("s")).collect()
+    spans = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.s] for r in found}
+    assert [spans[i] for i in range(len(texts))] == [[x] for x in personal] + [[] for _ in other]
+
+
 def test_odd_rows_and_nothing_to_learn_from(make_docs, odd_rows):
     model = train_candidate_model(make_docs(odd_rows))
     assert model == CandidateModel(None, 1.0)
