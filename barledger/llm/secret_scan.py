@@ -25,7 +25,13 @@ _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]+){1,4}")
-_ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}|(?:[0-9a-fA-F]{2}){32,}")
+# An n or r after a backslash is a line break in a quoted string, not the first letter of a key.
+_ENCODED = re.compile(r"(?<!\\(?=[nr]))[A-Za-z0-9+/_-]{40,}={0,2}|(?:[0-9a-fA-F]{2}){32,}")
+# What may stand between two lines of a key: white space, escaped line breaks, and the ends of joined strings.
+_BREAK = r"""(?:\\++[nr]|\\?\s|\\*+["'`][\s+.,\\]*+["'`])"""
+_BREAKS = re.compile(_BREAK)
+_ESCAPED_BREAK = re.compile(r"\\+[nr]")
+_NEXT_LINE = re.compile(_BREAK + "++([A-Za-z0-9+/_-]+={0,2})")
 _ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}PRIVATE KEY)-----")
 
 
@@ -68,12 +74,14 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return out
 
 
+OPENSSH = b"openssh-key-v1\0"
+LONGEST_KEY = 1 << 14
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 
 def private_key(data: bytes) -> str | None:
     """Kind of private key in decoded bytes, told by its nested lengths."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(OPENSSH):
         size = int.from_bytes(data[15:19], "big")
         return "openssh" if 0 < size <= 64 and len(data) > 19 + size else None
     outer = _elements(data)
@@ -93,6 +101,41 @@ def private_key(data: bytes) -> str | None:
     return None
 
 
+def _least_size(data: bytes) -> int:
+    """Bytes that a private key beginning with ``data`` takes at least; 0 if no key begins so."""
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
+        for _ in range(3):  # cipher, key derivation and its options
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+        keys = int.from_bytes(data[at:at + 4], "big")
+        at += 4
+        for _ in range(min(keys, 8) + 1):  # public keys, then the private part
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+        return at
+    if len(data) < 4 or data[0] != SEQUENCE:
+        return 0
+    n = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + n + int.from_bytes(data[2:2 + n], "big") if n in (1, 2) else 2 + data[1] if data[1] < 0x80 else 0
+
+
+def _wrapped_key(text: str, first: re.Match) -> tuple[int, str] | None:
+    """End and kind of a base64 key that starts with the match ``first`` and goes on in the lines after it.
+
+    The lengths inside the key tell how many lines belong to it.
+    """
+    lines, end = first[0], first.end()
+    need = _least_size(_unbase64(lines[:len(lines) // 4 * 4]))
+    while len(lines.rstrip("=")) * 3 // 4 < need <= LONGEST_KEY:
+        line = _NEXT_LINE.match(text, end)
+        if not line:
+            return None
+        lines, end = lines + line[1], line.end()
+        if lines.startswith("b3Blb"):
+            need = _least_size(_unbase64(lines[:len(lines) // 4 * 4]))
+    kind = private_key(_unbase64(lines)) if end > first.end() else None
+    return (end, kind) if kind else None
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int, str | None]]:
     """Spans of secrets in a text: kind, start, end (code points, end exclusive) and confirmed structure.
 
@@ -107,20 +150,27 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, str | None]]:
     for m in _SIGNED.finditer(text):
         if algorithm := signed_token(m[0]):
             found.append(("token", m.start(), m.end(), algorithm))
-    covered = 0
+    covered, armoured = 0, []
     for m in _ARMOUR.finditer(text):
         closing = f"-----END {m[1]}-----"
         if m.start() < covered or (end := text.find(closing, m.end())) < 0:
             continue
-        lines = [x for x in text[m.end():end].splitlines() if ":" not in x]
-        if kind := private_key(_unbase64("".join("".join(lines).split()))):
+        lines = [x for x in _ESCAPED_BREAK.sub("\n", text[m.end():end]).splitlines() if ":" not in x]
+        if kind := private_key(_unbase64("".join(_BREAKS.sub("", "\n".join(lines)).split()).replace("\\", ""))):
             covered = end + len(closing)
             found.append(("key", m.start(), covered, kind))
+            armoured.append((m.start(), covered))
+    covered, at = 0, 0
     for m in _ENCODED.finditer(text):
-        if any(k == "key" and s <= m.start() < e for k, s, e, _ in found[-8:]):
+        while at < len(armoured) and armoured[at][1] <= m.start():
+            at += 1
+        if m.start() < covered or (at < len(armoured) and armoured[at][0] <= m.start()):
             continue
         is_hex = len(m[0]) % 2 == 0 and re.fullmatch("[0-9a-fA-F]+", m[0])
-        if kind := (is_hex and private_key(bytes.fromhex(m[0]))) or private_key(_unbase64(m[0])):
+        if wrapped := _wrapped_key(text, m):
+            covered, kind = wrapped
+            found.append(("key", m.start(), covered, kind))
+        elif kind := (is_hex and private_key(bytes.fromhex(m[0]))) or private_key(_unbase64(m[0])):
             found.append(("key", m.start(), m.end(), kind))
     return in_order(found, KINDS)
 
