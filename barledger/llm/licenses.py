@@ -8,6 +8,8 @@ equal ones that of the earlier rule.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +87,7 @@ public-domain | domain | public domain dedication
 wtfpl | fuck | do what the fuck you want to public licen[cs]e
 wtfpl | wtfpl | wtfpl
 beerware | beer | beer ?ware licen[cs]e
+beerware | beerware | beerware licen[cs]e
 apache | apache | licen[cs]ed under the apache licen[cs]e
 apache | apache | licen[cs]ed to the apache software foundation
 apache-2.0 | apache | www apache org licenses license 2 0
@@ -108,7 +111,7 @@ copyright | copyright | copyright ?c [12][0-9]{3}
 copyright | copyrighted | copyrighted (?:material|work|software)
 proprietary | confidential | proprietary and confidential
 proprietary | proprietary | proprietary licen[cs]e
-proprietary | reproduction | unauthorized (?:copying|reproduction|distribution)
+proprietary | unauthorized | unauthorized (?:copying|reproduction|distribution)
 proprietary | prohibited | (?:copying|reproduction|redistribution) is (?:strictly )?prohibited
 no-commercial | commercial | (?:non|no) commercial use
 no-commercial | commercial | for personal and non commercial use
@@ -133,6 +136,15 @@ commons-clause | clause | commons clause licen[cs]e
 fair | fair | fair licen[cs]e
 """
 
+# Short names written as one word with their version, such as GPLv3 and LGPL2.
+JOINED = {"gpl": "123", "lgpl": "23", "agpl": "13"}
+
+# Names without a version, or with one in the name itself, as they follow SPDX-License-Identifier.
+SPDX_NAMES = """
+mit mit-0 x11 isc 0bsd bsd-1-clause bsd-2-clause bsd-3-clause bsd-4-clause zlib unlicense wtfpl beerware openssl ruby vim json
+postgresql ncsa w3c fair curl hpnd ftl icu libpng ijg bzip2-1.0.6 psf-2.0 sspl-1.0 busl-1.1 elastic-2.0 blueoak-1.0.0
+"""
+
 
 def phrase(words: str) -> str:
     """Regular expression for words in a spaced text; ``?word`` is optional."""
@@ -157,8 +169,12 @@ def signature_rules() -> list[tuple[str, str, str, float]]:
                 spdx = " ".join(label.split("-"))
                 versioned.append(("spdx", phrase(f"spdx license identifier {spdx} {number}"), exact, 1.0))
         named.append((key, phrase(name), label, 0.8))
+    joined = [(word, phrase(word), label, 0.9) for label, versions in JOINED.items() for v in versions
+              for word in (f"{label}v{v}", f"{label}{v}")]
+    spdx = [("spdx", phrase("spdx license identifier " + " ".join(re.split("[-.]", name))), name, 1.0)
+            for name in SPDX_NAMES.split()]
     sentences = [(key, phrase(words), label, 0.9) for label, key, words in rows(SENTENCES, 3)]
-    return list(dict.fromkeys(versioned + sentences + named))
+    return list(dict.fromkeys(versioned + spdx + sentences + joined + named))
 
 
 def spaced_words(text: Column) -> Column:

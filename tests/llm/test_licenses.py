@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 from barledger.llm.licenses import BASE_PHRASES, licence_notices, signature_rules
 from tests.llm.test_decontaminate import plain_words
 from tests.llm.test_simhash import column_rows
@@ -49,3 +51,35 @@ def test_rules_find_labels_and_suppress_contained_ones(make_docs):
     found = licence_notices(make_docs([(k, t) for k, (t, _) in texts.items()])).collect()
     assert {r.doc_id: set(filter(None, r.labels.split(","))) for r in found} == {k: v for k, (_, v) in texts.items()}
     assert len(signature_rules()) > 300
+
+
+def example(pattern, i):
+    """Words that a rule matches, with the i-th of the alternatives at every choice."""
+    pick = lambda options: options[i % len(options)]
+    text = pattern.replace("[0-9]{3}", "999")
+    text = re.sub(r"\[(\w+)\](\??)", lambda m: pick([*m[1], ""] if m[2] else [*m[1]]), text)
+    text = re.sub(r"(\w)\?", lambda m: pick([m[1], ""]), text)
+    return re.sub(r"\(\?:([^()]*)\)(\??)", lambda m: pick(m[1].split("|") + [""] * len(m[2])), text)
+
+
+def test_every_alternative_of_every_rule_is_tried_and_found(make_docs):
+    texts = {}
+    for key, pattern, label, _ in signature_rules():
+        for i in range(6):
+            text = example(pattern, i)
+            assert re.fullmatch(pattern, text), (pattern, text)
+            assert key in text.split(), (key, text)
+            texts[" ".join(text.split())] = label
+    found = licence_notices(make_docs(list(enumerate(texts)))).collect()
+    assert [list(texts)[r.doc_id] for r in found if not r.labels] == []
+
+
+def test_short_forms_and_names_without_a_version(make_docs):
+    texts = {
+        "Unauthorized copying of this file, via any medium, is strictly prohibited": "proprietary",
+        "released under GPLv3": "gpl", "LGPLv3 or later": "lgpl", "(AGPLv3)": "agpl", "LGPLv2.1+": "lgpl", "GPL2": "gpl",
+        "// SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+        "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0",
+    }
+    found = licence_notices(make_docs(list(enumerate(texts)))).collect()
+    assert {list(texts)[r.doc_id]: r.labels for r in found} == texts
