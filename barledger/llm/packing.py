@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 PIECES_PER_SHARD = 10_000
+WEIGHTS = (1.0, 1.0, 1.0)
 LETTERS_PER_TOKEN = 4
 ROWS_AT_ONCE = 1000
 CACHED_WORDS = 200_000
@@ -183,16 +184,16 @@ def best_fit(lengths: np.ndarray, max_tokens: int = SEQUENCE_TOKENS, max_documen
 
 
 def pack(pieces: DataFrame, expected_pieces: int, max_tokens: int = SEQUENCE_TOKENS, max_documents: int | None = None,
-         max_attention: float | None = None, weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+         max_attention: float | None = None, weights: tuple[float, float, float] = WEIGHTS,
          score: str = "norm", pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, without gaps or overlaps.
 
     Pieces are dealt by a hash of their content into shards of about
     ``pieces_per_shard`` (``expected_pieces`` sets how many), and every shard is packed
     on its own. A shard this size fills all but its last few sequences, so
-    sharding costs well under one sequence in a thousand. By default only
-    tokens bind: the limits on pieces and attention cost are those a full
-    sequence can't exceed.
+    sharding costs well under one sequence in a thousand. All three
+    capacities count when a sequence is chosen. By default only tokens bind: the
+    limits on pieces and attention cost are those a full sequence can't exceed.
     """
     shards = max(1, -(-expected_pieces // pieces_per_shard))
     columns = [c for c in pieces.columns if c != "_shard"]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from barledger.llm.packing import TOKENIZER_FILE, best_fit, pack_documents
+from barledger.llm.packing import TOKENIZER_FILE, best_fit, pack, pack_documents
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +60,10 @@ def test_every_capacity_holds(score):
         # A piece whose own cost exceeds the limit stands alone.
         assert own.sum() <= 100 and len(own) <= 3 and (len(own) == 1 or (own.astype(float) ** 2).sum() <= 6000)
         assert sorted(offsets[bins == b]) == sorted(np.cumsum(own[np.argsort(offsets[bins == b])]) - own[np.argsort(offsets[bins == b])])
+
+
+def test_attention_decides_between_sequences_with_equal_token_room(spark):
+    lengths = [80, 76, 50, 26, 20, 1]
+    pieces = spark.createDataFrame([(i, 0, i, n) for i, n in enumerate(lengths)], "doc_id long, piece int, ids_crc32 long, length long")
+    place = {r.length: r.sequence_id for r in pack(pieces, len(lengths), max_tokens=128).collect()}
+    assert place[80] == place[26] == place[20] and place[76] == place[50] == place[1] != place[80]
