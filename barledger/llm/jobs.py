@@ -86,6 +86,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Perplexity of every document under a model of the documents labelled good outside fold 0."""
-    trusted = _table(spark, data_dir, "labels").where((F.col("quality") == 1) & (fold("doc_id") != 0))
+    """Perplexity of every document under a model of all documents labelled good."""
+    trusted = _table(spark, data_dir, "labels").where(F.col("quality") == 1)
     return quality.text_quality(_table(spark, data_dir, "documents"), trusted)

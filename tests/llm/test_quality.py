@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barledger.llm.jobs import quality_scores
 from barledger.llm.quality import text_quality
+from barledger.llm.sampling import fold
 
 
 def plain_model(texts, order=4):
@@ -69,7 +70,18 @@ def test_odd_rows(spark, make_docs, odd_rows):
 def test_held_out_documents_are_told_apart(spark, data_root):
     """Of documents the model hasn't counted, over 95 % of the good ones stay and over 70 % of the bad ones go."""
     folder = str(data_root / "sf0.1")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0)
-    shares = {r.quality: r.kept for r in quality_scores(spark, folder).join(labels, "doc_id").groupBy("quality").agg(
+    labels, held = spark.read.parquet(f"{folder}/labels.parquet"), fold("doc_id") == 0
+    found = text_quality(spark.read.parquet(f"{folder}/documents.parquet"), labels.where((F.col("quality") == 1) & ~held))
+    shares = {r.quality: r.kept for r in found.join(labels.where(held), "doc_id").groupBy("quality").agg(
         F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert shares[1] > 0.95 and shares[0] < 0.3
+
+
+def test_every_trusted_document_is_counted(spark, make_docs, tmp_path):
+    texts = ["the cat sat on the mat", "a dog and a log", "some other words", "the end of it", "my own house", "new red shoes",
+             "birds fly south", "rain all day"]
+    make_docs(list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1) for i in range(len(texts))], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    p = plain_model(texts)
+    for r in quality_scores(spark, str(tmp_path)).collect():
+        assert r.perplexity == pytest.approx(plain_perplexity(p, texts[r.doc_id]), rel=1e-9)
