@@ -178,6 +178,11 @@ def language_column(text: Column, model: LanguageModel) -> Column:
 
 def keep_determined(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                     min_score: float = 0.0) -> DataFrame:
-    """``docs`` without those that have no language: no letters, or no prototype nearer than ``min_score``."""
+    """``docs`` without those that have no language: no letters, or no prototype nearer than ``min_score``.
+
+    A model that knows no language can't tell; then only texts without letters go.
+    """
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     found = language_column(F.col(text_col), model)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))

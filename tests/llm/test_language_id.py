@@ -35,3 +35,8 @@ def test_nothing_to_learn_from(make_docs):
     model = train_language_model(docs)
     assert docs.select(language_column(F.col("text"), model).alias("f")).first().f.lang_pred == "und"
     assert docs.limit(0).select(language_column(F.col("text"), model).alias("f")).collect() == []
+
+
+def test_unlabelled_documents_with_letters_stay(make_docs):
+    docs = make_docs([(1, "some text"), (2, "12 + 3"), (3, None), (4, "中文"), (5, "")])
+    assert {r.doc_id for r in keep_determined(docs, train_language_model(docs)).collect()} == {1, 4}
