@@ -53,7 +53,7 @@ def word_inputs(words: list[bytes]) -> WordInputs:
     data = np.frombuffer(b"\n" + b"\n".join(words) + b"\n", np.uint8).astype(np.uint64)
     ends = data == 10
     owners = np.cumsum(ends) - 1
-    slots, owner = [], []
+    slots, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for size in (3, 4):
         if len(data) < size:
             continue
@@ -277,7 +277,10 @@ def fit_network(texts: list[str], labels: np.ndarray, epochs: int = EPOCHS, seed
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          label_col: str = "toxic", per_class: int = TRAIN_PER_CLASS) -> GatedNetwork:
-    """Fits the network to about ``per_class`` labelled texts of each class, read by the driver."""
+    """Fits the network to about ``per_class`` labelled texts of each class, read by the driver.
+
+    Without labelled texts, or texts with words, every text scores close to 0.
+    """
     chosen = bounded_sample(labels.where(F.col(label_col).isin(0, 1)), label_col, id_col, per_class)
     rows = docs.where(F.col(text_col).isNotNull()).select(id_col, F.col(text_col).alias("_text")).join(
         F.broadcast(chosen.select(id_col, F.col(label_col).alias("_label"))), id_col).select(id_col, "_text", "_label")
@@ -286,7 +289,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
 
 
 def toxicity_column(text: Column, network: GatedNetwork) -> Column:
-    """Toxicity of each whole text, 0 to 1; null texts and texts without words score 0."""
+    """Toxicity of each whole text, 0 to 1; null texts and texts without words score 0, equal texts alike."""
     network.squares = {}
 
     @F.pandas_udf("double")
