@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barledger.llm import decontaminate, exact_dedup, language_id, licenses, packing, pii, quality, secret_scan, simhash, toxicity
+from barledger.llm import (decontaminate, divergence, exact_dedup, language_id, licenses, packing, pii, quality, secret_scan,
+                           simhash, toxicity)
 from barledger.llm.sampling import fold
 from barledger.llm.spans import count_kind, spans_text
 
@@ -89,3 +90,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of all documents labelled good."""
     trusted = _table(spark, data_dir, "labels").where(F.col("quality") == 1)
     return quality.text_quality(_table(spark, data_dir, "documents"), trusted)
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between the sources of each language, and the terms that set each source apart."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
