@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barledger.llm import (decontaminate, divergence, exact_dedup, language_id, licenses, packing, pii, quality, secret_scan,
-                           simhash, toxicity)
+                           shingle_join, simhash, toxicity)
 from barledger.llm.sampling import fold
 from barledger.llm.spans import count_kind, spans_text
 
@@ -95,3 +95,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance between the sources of each language, and the terms that set each source apart."""
     return divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of four words."""
+    return shingle_join.similar_documents(_table(spark, data_dir, "documents"))
