@@ -178,7 +178,8 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, id_col: str = "vec_
     side = lambda blocks, name: blocks.select(*[F.col(c).alias(f"{c}_{name}") for c in blocks.columns if c != "positives"],
                                               *[c for c in blocks.columns if c == "positives"])
     queries = one.where("anchor")
-    queries = packed(queries.coalesce(1 + queries.count() // ROWS_AT_ONCE))
+    tasks = 1 + queries.count() // ROWS_AT_ONCE
+    queries = packed(queries.coalesce(tasks))
     blocks = side(packed(one), "r")
 
     near = blocks.crossJoin(side(queries, "a")).mapInArrow(
@@ -186,7 +187,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, id_col: str = "vec_
     chosen = _first(near, ["anchor_id"], "positive_score", "positive_id", positives)
     # At most ROWS_AT_ONCE * positives entries a block.
     chosen = chosen.groupBy("block").agg(F.collect_list(F.struct("anchor_id", "positive_id", "positive_score")).alias("positives"))
-    wanted = checkpointed(queries.join(chosen, "block"))
+    wanted = checkpointed(queries.join(chosen, "block").coalesce(tasks))
     hard = blocks.crossJoin(side(wanted, "a")).mapInArrow(
         _negatives(negatives, percent),
         "anchor_id long, positive_id long, positive_score long, negative_id long, negative_score long")
