@@ -36,6 +36,7 @@ COMPARE_COST = 16
 MAX_MATCHES = 8
 # Each round compares this many times more members of a list with all others.
 GROWTH = 8
+SKETCH_BITS = 1024
 BROADCAST_ROWS = 1_000_000
 BYTES_AT_ONCE = 1 << 17
 
@@ -95,8 +96,17 @@ def _arrays(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """Bits that say whether a set has an odd number of tokens in each of ``SKETCH_BITS`` classes.
+
+    Two sets differ in at least as many tokens as their sketches differ in bits.
+    """
+    odd = np.bincount((tokens & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _read_sets(words: int, whole: bool):
-    """Reads (id, text) into id, digest of the set, its size, and its tokens: all, or the low ones."""
+    """Reads (id, text) into id, digest of the set, its size, its tokens and sketch; or only its low tokens."""
     low = np.int64(LOW_HASHES - (1 << 63))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,13 +117,16 @@ def _read_sets(words: int, whole: bool):
                 sizes = [len(s) for s in sets]
                 digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
                 kept = sets if whole else [s[:np.searchsorted(s.view(np.int64), low)] for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), _arrays(kept)],
-                    names=["doc_id", "digest", "n", "tokens"])
+                found = {"doc_id": part.column(0), "digest": pa.array(digests, pa.binary()), "n": pa.array(sizes, pa.int64()),
+                         "tokens": _arrays(kept)}
+                if whole:
+                    found["sketch"] = _arrays([sketch(s) for s in sets])
+                yield pa.RecordBatch.from_pydict(found)
     return read
 
 
-SETS = "doc_id long, digest binary, n long, tokens array<long>"
+LOW_SETS = "doc_id long, digest binary, n long, tokens array<long>"
+SETS = LOW_SETS + ", sketch array<long>"
 
 
 def least_overlap(size: int, percent: int = PERCENT) -> int:
@@ -160,12 +173,13 @@ def _prefixes(percent: int, complete: bool):
                     shared = [] if shared is None else [(x["docs"], x["token"]) for x in shared]
                     levels.append((seen - len(shared), shared))
                 found = choose_prefix(r.n, levels, complete, percent)
-                rows.append((r.node, r.n, *(found or (None, None, 0))))
-            yield pd.DataFrame(rows, columns=["node", "n", "prefix", "longer", "matches"])
+                rows.append((r.node, r.n, r.n - sum(alone for alone, _ in levels), *(found or (None, None, 0))))
+            yield pd.DataFrame(rows, columns=["node", "n", "most", "prefix", "longer", "matches"])
     return choose
 
 
-PREFIXES = "node long, n long, prefix array<long>, longer array<long>, matches int"
+# most: tokens that the node can share with others at best
+PREFIXES = "node long, n long, most long, prefix array<long>, longer array<long>, matches int"
 
 
 def _with_counts(tokens: DataFrame, name: str) -> DataFrame:
@@ -180,15 +194,14 @@ def _bounded(small: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) that are similar: by size, by shared prefix tokens, then by all tokens."""
+    """Those of the ``pairs`` (a, b) that are similar: by shared prefix tokens, then by all tokens."""
     def attach(pairs, table, *columns):
         for side in "ab":
             pairs = pairs.join(table.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
         return pairs
     common = lambda name: F.size(F.array_intersect(f"{name}_a", f"{name}_b"))
     near = attach(pairs, prefixes, "n", "longer", "matches").where(
-        (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        & (common("longer") >= F.least("matches_a", "matches_b"))).select("a", "b", "n_a", "n_b")
+        common("longer") >= F.least("matches_a", "matches_b")).select("a", "b", "n_a", "n_b")
     return attach(near, sets, "tokens").withColumn("both", common("tokens")).where(
         100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
@@ -199,29 +212,36 @@ def _classes(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Every token has a list of the nodes with it in their prefix. In each round some
     members of each list, its leaders, are compared with all others and then leave it. A
     list is done when all that are left belong together. A family of near copies is
-    joined after few leaders, so its pairs are never all made.
+    joined after few leaders, so its pairs are never all made. Nor are pairs that can't be
+    similar, given their sizes, their sketches and how many of their tokens are in no other document.
     """
-    lists = checkpointed(prefixes.select("node", F.explode("prefix").alias("token")).withColumn("label", F.col("node")))
+    traits = ["node", "label", "n", "most", "sketch"]
+    lists = checkpointed(prefixes.join(sets.select("node", "sketch"), "node").withColumn("label", F.col("node")).select(
+        *traits, F.explode("prefix").alias("token")))
+    both = F.col("n") + F.col("leader.n")
+    apart = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("leader.sketch")[i])) for i in range(SKETCH_BITS // 64))
+    # The first two rule out most pairs, and the sketches are only read after them.
+    possible = ((100 + percent) * F.col("most") >= percent * both) & (
+        (100 + percent) * F.col("leader.most") >= percent * both) & ((100 + percent) * (both - apart) >= 2 * percent * both)
     links, number = None, 0
     classes = sets.select("node", F.col("node").alias("component")).limit(0)
     while True:
-        apart = lists.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        lists = checkpointed(lists.join(apart.select("token"), "token", "left_semi"))
+        open_lists = lists.groupBy("token").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        lists = checkpointed(lists.join(open_lists.select("token"), "token", "left_semi"))
         if lists.isEmpty():
             return classes
         slot = F.pmod(F.xxhash64("node"), F.lit(GROWTH ** number))
-        leaders = checkpointed(lists.groupBy("token", slot.alias("slot")).agg(F.min(F.struct("node", "label")).alias("leader"))
-                               .select("token", "leader.*"))
-        others = leaders.select("token", F.col("node").alias("leader"), F.col("label").alias("leader_label"))
-        pairs = lists.join(others, "token").where("label <> leader_label").select(
-            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+        leaders = checkpointed(lists.groupBy("token", slot.alias("slot")).agg(
+            F.min(F.struct(*traits)).alias("leader")).select("token", "leader"))
+        pairs = lists.join(leaders, "token").where((F.col("label") != F.col("leader.label")) & possible).select(
+            F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
         found = checkpointed(_similar(pairs, prefixes, sets, percent))
-        lists = lists.join(leaders.select("token", "node"), ["token", "node"], "left_anti")
+        lists = lists.join(leaders.select("token", "leader.node"), ["token", "node"], "left_anti")
         if not found.isEmpty():
             links = found if links is None else links.unionAll(found)
             classes = checkpointed(connected_components(links))
             lists = lists.drop("label").join(classes, "node", "left").select(
-                "node", "token", F.coalesce("component", "node").alias("label"))
+                "token", "node", F.coalesce("component", "node").alias("label"), *traits[2:])
         number += 1
 
 
@@ -237,7 +257,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     no linked row has an id. An empty table gives an empty result; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    read = checkpointed(rows.mapInArrow(_read_sets(words, False), SETS).withColumn("row", F.monotonically_increasing_id()))
+    read = checkpointed(rows.mapInArrow(_read_sets(words, False), LOW_SETS).withColumn("row", F.monotonically_increasing_id()))
     # Equal sets are one node, named after one of their rows.
     nodes = checkpointed(read.where("n > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")))
 
@@ -254,8 +274,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     wanted = checkpointed(level.select("node", "doc_id", "digest"))
     ids = _bounded(checkpointed(wanted.select(F.col("doc_id").alias("wanted_id")).distinct()))
     texts = rows.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
-    sets = checkpointed(texts.mapInArrow(_read_sets(words, True), SETS).select("digest", "tokens")
-                        .join(_bounded(wanted.select("digest", "node")), "digest").dropDuplicates(["node"]).select("node", "tokens"))
+    sets = checkpointed(texts.mapInArrow(_read_sets(words, True), SETS).select("digest", "tokens", "sketch")
+                        .join(_bounded(wanted.select("digest", "node")), "digest").dropDuplicates(["node"]).drop("digest"))
 
     undecided = level.join(first.where("prefix is null").select("node"), "node", "left_semi")
     high = sets.join(undecided.select("node"), "node", "left_semi").select("node", F.explode("tokens").alias("token")).where(
