@@ -194,13 +194,16 @@ def _bounded(small: DataFrame) -> DataFrame:
 
 
 def _similar(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (a, b) that are similar: by shared prefix tokens, then by all tokens."""
+    """Those of the ``pairs`` (a, b) that are similar: by sketches, by shared prefix tokens, then by all tokens."""
     def attach(pairs, table, *columns):
         for side in "ab":
             pairs = pairs.join(table.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
         return pairs
     common = lambda name: F.size(F.array_intersect(f"{name}_a", f"{name}_b"))
-    near = attach(pairs, prefixes, "n", "longer", "matches").where(
+    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64))
+    both = F.col("n_a") + F.col("n_b")
+    close = attach(pairs, sets, "n", "sketch").where((100 + percent) * (both - apart) >= 2 * percent * both).select("a", "b")
+    near = attach(close, prefixes, "n", "longer", "matches").where(
         common("longer") >= F.least("matches_a", "matches_b")).select("a", "b", "n_a", "n_b")
     return attach(near, sets, "tokens").withColumn("both", common("tokens")).where(
         100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
@@ -213,16 +216,11 @@ def _classes(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     members of each list, its leaders, are compared with all others and then leave it. A
     list is done when all that are left belong together. A family of near copies is
     joined after few leaders, so its pairs are never all made. Nor are pairs that can't be
-    similar, given their sizes, their sketches and how many of their tokens are in no other document.
+    similar, given their sizes and how many of their tokens are in no other document.
     """
-    traits = ["node", "label", "n", "most", "sketch"]
-    lists = checkpointed(prefixes.join(sets.select("node", "sketch"), "node").withColumn("label", F.col("node")).select(
-        *traits, F.explode("prefix").alias("token")))
-    both = F.col("n") + F.col("leader.n")
-    apart = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("leader.sketch")[i])) for i in range(SKETCH_BITS // 64))
-    # The first two rule out most pairs, and the sketches are only read after them.
-    possible = ((100 + percent) * F.col("most") >= percent * both) & (
-        (100 + percent) * F.col("leader.most") >= percent * both) & ((100 + percent) * (both - apart) >= 2 * percent * both)
+    traits = ["node", "label", "n", "most"]
+    lists = checkpointed(prefixes.withColumn("label", F.col("node")).select(*traits, F.explode("prefix").alias("token")))
+    possible = (100 + percent) * F.least("most", "leader.most") >= percent * (F.col("n") + F.col("leader.n"))
     links, number = None, 0
     classes = sets.select("node", F.col("node").alias("component")).limit(0)
     while True:
@@ -274,7 +272,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     wanted = checkpointed(level.select("node", "doc_id", "digest"))
     ids = _bounded(checkpointed(wanted.select(F.col("doc_id").alias("wanted_id")).distinct()))
     texts = rows.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
-    sets = checkpointed(texts.mapInArrow(_read_sets(words, True), SETS).select("digest", "tokens", "sketch")
+    sets = checkpointed(texts.mapInArrow(_read_sets(words, True), SETS).select("digest", "n", "tokens", "sketch")
                         .join(_bounded(wanted.select("digest", "node")), "digest").dropDuplicates(["node"]).drop("digest"))
 
     undecided = level.join(first.where("prefix is null").select("node"), "node", "left_semi")
