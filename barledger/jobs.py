@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barledger.operators import audits, ledger, orders, reports, rollup, statement, summary, trends
+from barledger.operators import audits, earnings, ledger, orders, reports, rollup, service, statement, summary, trends
 from barledger.plans import incremental, ingest, rollup_report, weekly
 from barledger.session import checkpointed, work_dir
 from barledger.sources.tables import load
@@ -214,6 +214,38 @@ def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_value_quantiles(ol)
 
 
+# ---- earnings and service -----------------------------------------------------
+
+def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each product earns per store and month after discounts and cost of goods."""
+    (ol,) = _tables(spark, data_dir, "order_lines")
+    return earnings.product_margin(ol)
+
+
+def warehouse_fee_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse fees per shipped bar, per store and week."""
+    ol, ic = _tables(spark, data_dir, "order_lines", "invoice_charges")
+    return earnings.warehouse_fee_rates(ol, ic)
+
+
+def profit_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly profit without the ledger's double counting and with all warehouse charges."""
+    ol, ic, pi = _tables(spark, data_dir, "order_lines", "invoice_charges", "period_inputs")
+    return earnings.profit_restatement(ol, ic, pi)
+
+
+def fulfilment_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from payment to first shipment, per store and order week."""
+    ol, ic = _tables(spark, data_dir, "order_lines", "invoice_charges")
+    return service.fulfilment_time(ol, ic)
+
+
+def sample_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free-sample recipients who later pay for an order, per store and month."""
+    ol, ic, sr = _tables(spark, data_dir, "order_lines", "invoice_charges", "sample_recipients")
+    return service.sample_conversion(ol, ic, sr)
+
+
 # ---- trends -------------------------------------------------------------------
 
 def weekly_sales_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from barledger.functions.text import escape_formula
 from barledger.operators import reports, rollup
 from barledger.rules import MAX_SHEET_DATA_ROWS
 from barledger.session import checkpointed
-from barledger.sources.workbooks import SheetTooLarge, rows_as_sheet, workbook_bytes, write_file
+from barledger.sources.workbooks import SheetTooLarge, rows_as_sheet, write_file, write_workbook
 
 LOG_SHEET = "Master Log"
 SUMMARY_SHEET = "Financial Summary"
@@ -63,7 +63,7 @@ def _export_request(out_dir: str):
             sheets.append((SUMMARY_SHEET, rows_as_sheet(st, ["Metric", "Value", "Note"])))
             out.append((request_id, name, len(sheets), SUMMARY_SHEET, len(st)))
         if sheets:
-            write_file(os.path.join(out_dir, name), workbook_bytes(sheets))
+            write_file(os.path.join(out_dir, name), lambda out: write_workbook(out, sheets))
         return pd.DataFrame(out, columns=[f.name for f in SHEETS_SCHEMA.fields])
     return export
 
@@ -89,13 +89,17 @@ def run_combined_report(spark: SparkSession, rollup_requests: DataFrame, report_
 
     log_path, st_path = os.path.join(out_dir, "combined_log"), os.path.join(out_dir, "combined_statement")
     found = rollup.combined_log(status, rollup.saved_log_rows(report_cells, choice))
-    (found.hint("rebalance", "request_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("request_id").parquet(log_path))
-    statement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("request_id").parquet(st_path)
-    # With declared schemas, since nothing is stored when no request has a readable report.
-    log = spark.read.schema(found.schema).parquet(log_path)
-    st = spark.read.schema(statement.schema).parquet(st_path)
+    # Only partitions that are written get replaced, so each request gets a row of NULLs, left out when
+    # reading: a request without readable reports must not keep the rows of an earlier run.
+    requests = checkpointed(status.select("request_id").distinct())
+
+    def replaced(df: DataFrame, path: str, number: str) -> DataFrame:
+        marks = requests.select(*[F.col("request_id").cast(f.dataType) if f.name == "request_id" else
+                                  F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema])
+        (df.unionByName(marks).hint("rebalance", "request_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("request_id").parquet(path))
+        return spark.read.schema(df.schema).parquet(path).where(F.col(number).isNotNull()).join(requests, "request_id", "left_semi")
+    log, st = replaced(found, log_path, "file_no"), replaced(statement, st_path, "line_no")
 
     log_rows = log.groupBy("request_id").agg(F.count(F.lit(1)).alias("log_rows"))
     rejected_path = os.path.join(out_dir, "workbook_rejections")

@@ -3,17 +3,17 @@
 Inputs are read with their declared types and checked for required columns
 before any job runs, so a renamed or missing column fails early with a clear
 message instead of producing silently empty results. Parquet tables are read
-directly (the scan prunes columns and takes pushed-down filters); CSV exports
-are read by header with every declared column as text, then cast.
+directly (the scan prunes columns and takes pushed-down filters); CSV files
+are read by the header of each file with every declared column as text, then cast.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 S, L, I, D, DT, TS = "string", "bigint", "int", "double", "date", "timestamp"
 
@@ -53,6 +53,10 @@ PERIOD_INPUTS = {
 }
 PERIOD_INPUTS_REQUIRED = ("store_code", "period_start")
 
+# Who each sample shipment went to.
+SAMPLE_RECIPIENTS = {"order_code": S, "store_code": S, "recipient_email": S}
+SAMPLE_RECIPIENTS_REQUIRED = tuple(SAMPLE_RECIPIENTS)
+
 # Decoded non-empty cells of saved report workbooks.
 REPORT_CELLS = {"path": S, "sheet_no": I, "sheet": S, "cell_row": I, "cell_col": I, "value": S}
 REPORT_CELLS_REQUIRED = tuple(REPORT_CELLS)
@@ -69,6 +73,7 @@ SCHEMAS = {
     "order_lines": (ORDER_LINES, ORDER_LINES_REQUIRED),
     "invoice_charges": (INVOICE_CHARGES, INVOICE_CHARGES_REQUIRED),
     "period_inputs": (PERIOD_INPUTS, PERIOD_INPUTS_REQUIRED),
+    "sample_recipients": (SAMPLE_RECIPIENTS, SAMPLE_RECIPIENTS_REQUIRED),
     "report_cells": (REPORT_CELLS, REPORT_CELLS_REQUIRED),
     "report_files": (REPORT_FILES, REPORT_FILES_REQUIRED),
     "rollup_requests": (ROLLUP_REQUESTS, ROLLUP_REQUESTS_REQUIRED),
@@ -79,13 +84,18 @@ class MissingColumnError(ValueError):
     """A required input column is absent."""
 
 
+def column_key(header: str) -> str:
+    """Column name of a header as exported: 'Lineitem quantity' is 'lineitem_quantity'."""
+    return re.sub("[^a-z0-9]+", "_", header.strip().lower()).strip("_")
+
+
 def conform(df: DataFrame, columns: dict, required, table: str = "input") -> DataFrame:
     """Select the declared columns with their types.
 
-    Column names are matched ignoring case and surrounding spaces. A missing
+    Column names are matched ignoring case, spaces and punctuation. A missing
     required column raises; a missing optional column becomes a typed NULL.
     """
-    by_key = {c.strip().lower(): c for c in df.columns}
+    by_key = {column_key(c): c for c in df.columns}
     missing = [c for c in required if c.lower() not in by_key]
     if missing:
         raise MissingColumnError(f"{table}: missing required column(s) {missing}; found {df.columns}")
@@ -101,21 +111,17 @@ def conform(df: DataFrame, columns: dict, required, table: str = "input") -> Dat
     return df.select(*out)
 
 
-def _string_schema(columns) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
-
-
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one input table from Parquet or headed CSV, typed and validated."""
     columns, required = SCHEMAS[table]
-    if path.lower().endswith(".csv") or os.path.isdir(path) and any(
-        f.lower().endswith(".csv") for f in os.listdir(path)
-    ):
-        raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-               .option("mode", "PERMISSIVE").csv(path))
-    else:
-        raw = spark.read.parquet(path)
-    return conform(raw, columns, required, table)
+    if path.lower().endswith(".parquet"):
+        return conform(spark.read.parquet(path), columns, required, table)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).inputFiles()
+    if any(f.lower().endswith(".csv") for f in files):
+        from barledger.sources.exports import read_csv_by_header
+
+        return conform(read_csv_by_header(spark, path, columns, required), columns, required, table)
+    return conform(spark.read.parquet(path), columns, required, table)
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -15,19 +15,19 @@ import datetime
 import decimal
 import io
 import numbers
-import os
 import re
+import uuid
 import zipfile
+from urllib.parse import unquote
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barledger.rules import MAX_SHEET_DATA_ROWS
-
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -59,6 +59,17 @@ def column_letters(n: int) -> str:
     return s
 
 
+# Characters that XML can't hold, in any form.
+_FORBIDDEN = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ud800-\udfff\ufffe\uffff]")
+_DAY_ZERO = datetime.datetime(1899, 12, 30)
+
+# Cell styles: 0 plain, 1 date and time, 2 date.
+STYLES = (f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><styleSheet xmlns="{NS["m"]}">'
+          '<fonts count="1"><font/></fonts><fills count="1"><fill/></fills><borders count="1"><border/></borders>'
+          '<cellStyleXfs count="1"><xf/></cellStyleXfs><cellXfs count="3"><xf numFmtId="0"/>'
+          '<xf numFmtId="22" applyNumberFormat="1"/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>')
+
+
 def _cell_xml(ref: str, value) -> str:
     if value is None or (isinstance(value, float) and value != value):
         return ""
@@ -68,28 +79,22 @@ def _cell_xml(ref: str, value) -> str:
         return f'<c r="{ref}"><v>{value}</v></c>'
     if isinstance(value, numbers.Real):
         return f'<c r="{ref}"><v>{float(value)!r}</v></c>'
-    if isinstance(value, (datetime.date, datetime.datetime)):
-        value = value.isoformat()
-    text = escape(str(value))
+    if isinstance(value, datetime.datetime):
+        return f'<c r="{ref}" s="1"><v>{(value - _DAY_ZERO) / datetime.timedelta(days=1)!r}</v></c>'
+    if isinstance(value, datetime.date):
+        return f'<c r="{ref}" s="2"><v>{(value - _DAY_ZERO.date()).days}</v></c>'
+    text = escape(_FORBIDDEN.sub("", str(value)), {"\r": "&#13;"})
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def sheet_xml(rows) -> str:
-    """Worksheet XML of a list of rows (the first row is the header)."""
-    out = ['<?xml version="1.0" encoding="UTF-8" standalone="yes"?>',
-           f'<worksheet xmlns="{NS["m"]}"><sheetData>']
-    for i, row in enumerate(rows, start=1):
-        cells = "".join(_cell_xml(f"{column_letters(j)}{i}", v) for j, v in enumerate(row, start=1))
-        out.append(f'<row r="{i}">{cells}</row>')
-    out.append("</sheetData></worksheet>")
-    return "".join(out)
-
+def write_workbook(target, sheets) -> None:
+    """Writes an XLSX file of ``[(sheet name, rows)]`` to a binary stream, row by row.
 
-def workbook_bytes(sheets) -> bytes:
-    """An XLSX file of ``[(sheet name, rows)]``; rows start with the header row."""
-    names = [escape(n) for n, _ in sheets]
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+    Rows start with the header row and may be any iterable. Dates become date cells;
+    characters that the format can't hold are left out.
+    """
+    names = [escape(n, {'"': "&quot;"}) for n, _ in sheets]
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         overrides = "".join(
             f'<Override PartName="/xl/worksheets/sheet{i}.xml" '
             f'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
@@ -101,6 +106,8 @@ def workbook_bytes(sheets) -> bytes:
                    '<Default Extension="xml" ContentType="application/xml"/>'
                    '<Override PartName="/xl/workbook.xml" '
                    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+                   '<Override PartName="/xl/styles.xml" '
+                   'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/>'
                    f'{overrides}</Types>')
         z.writestr("_rels/.rels",
                    f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{NS["pr"]}">'
@@ -111,24 +118,48 @@ def workbook_bytes(sheets) -> bytes:
         z.writestr("xl/workbook.xml",
                    f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><workbook xmlns="{NS["m"]}" '
                    f'xmlns:r="{NS["r"]}"><sheets>{sheet_list}</sheets></workbook>')
-        rels = "".join(f'<Relationship Id="rId{i}" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
-                       f'relationships/worksheet" Target="worksheets/sheet{i}.xml"/>'
+        kind = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+        rels = "".join(f'<Relationship Id="rId{i}" Type="{kind}/worksheet" Target="worksheets/sheet{i}.xml"/>'
                        for i in range(1, len(sheets) + 1))
         z.writestr("xl/_rels/workbook.xml.rels",
-                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-                   f'<Relationships xmlns="{NS["pr"]}">{rels}</Relationships>')
+                   f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{NS["pr"]}">{rels}'
+                   f'<Relationship Id="styles" Type="{kind}/styles" Target="styles.xml"/></Relationships>')
+        z.writestr("xl/styles.xml", STYLES)
         for i, (_, rows) in enumerate(sheets, start=1):
-            z.writestr(f"xl/worksheets/sheet{i}.xml", sheet_xml(rows))
+            with z.open(f"xl/worksheets/sheet{i}.xml", "w", force_zip64=True) as part:
+                part.write(f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+                           f'<worksheet xmlns="{NS["m"]}"><sheetData>'.encode())
+                for r, row in enumerate(rows, start=1):
+                    cells = "".join(_cell_xml(f"{column_letters(c)}{r}", v) for c, v in enumerate(row, start=1))
+                    part.write(f'<row r="{r}">{cells}</row>'.encode())
+                part.write(b"</sheetData></worksheet>")
+
+
+def workbook_bytes(sheets) -> bytes:
+    """The XLSX file that ``write_workbook`` writes, in memory."""
+    buf = io.BytesIO()
+    write_workbook(buf, sheets)
     return buf.getvalue()
 
 
-def write_file(path: str, content: bytes) -> None:
-    """Writes bytes to ``path`` through a temporary name, so readers never see half a file."""
-    os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-    tmp = f"{path}.part-{os.getpid()}"
-    with open(tmp, "wb") as f:
-        f.write(content)
-    os.replace(tmp, path)
+def write_file(path: str, write) -> None:
+    """Makes the file at ``path`` from what ``write`` puts into a binary stream.
+
+    ``path`` may be local or a URI (``hdfs://``, ``s3://`` and so on). The content goes to a name
+    of its own first and is then moved. So readers never see half a file, and of several
+    attempts at one task each leaves the same complete file.
+    """
+    store, target = fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+    store.create_dir(target.rsplit("/", 1)[0], recursive=True)
+    part = f"{target}.{uuid.uuid4().hex}.part"
+    try:
+        with store.open_output_stream(part) as out:
+            write(out)
+        store.move(part, target)
+    except BaseException:
+        if store.get_file_info(part).type != fs.FileType.NotFound:
+            store.delete_file(part)
+        raise
 
 
 # ---- decoding ------------------------------------------------------------------
@@ -143,11 +174,41 @@ def _col_number(letters: str) -> int:
     return n
 
 
-def decode_workbook(content: bytes):
-    """Sheets of an XLSX file as ``[(sheet_no, name, [(row, col, text)])]``.
+# Built-in number formats that show a date or a time of day.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), 45, 47, *range(50, 59)}
+
+
+def _date_styles(z: zipfile.ZipFile, names: set) -> dict:
+    """Which cell styles show dates: style number -> whether they show the time too."""
+    if "xl/styles.xml" not in names:
+        return {}
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    codes = {int(f.get("numFmtId")): re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", f.get("formatCode", "")).lower()
+             for f in root.findall("m:numFmts/m:numFmt", NS)}
+    found = {}
+    for style, xf in enumerate(root.findall("m:cellXfs/m:xf", NS)):
+        number = int(xf.get("numFmtId", 0))
+        if number in codes:
+            if re.search("[dy]", codes[number]):
+                found[style] = "h" in codes[number]
+        elif number in _DATE_FORMATS:
+            found[style] = number == 22
+    return found
+
+
+def _date_text(serial: float, with_time: bool, first_day: datetime.datetime) -> str:
+    moment = first_day + datetime.timedelta(seconds=round(serial * 86400))
+    if not with_time and moment.time() == datetime.time():
+        return moment.strftime("%Y-%m-%d")
+    return moment.strftime("%Y-%m-%d %H:%M:%S" if moment.second else "%Y-%m-%d %H:%M")
+
+
+def decode_workbook(content: bytes, first_only: bool = False):
+    """Sheets of an XLSX file as ``[(sheet_no, name, [(row, col, text)])]``, or its first sheet only.
 
     Handles shared and inline strings, numbers and booleans; empty cells are
-    skipped. Raises on anything that is not a readable workbook.
+    skipped. Numbers formatted as dates read as ``yyyy-MM-dd`` or
+    ``yyyy-MM-dd HH:mm``. Raises on anything that is not a readable workbook.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
@@ -157,67 +218,81 @@ def decode_workbook(content: bytes):
             for si in root.findall("m:si", NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")))
         wb = ET.fromstring(z.read("xl/workbook.xml"))
+        settings = wb.find("m:workbookPr", NS)
+        late = settings is not None and settings.get("date1904") in ("1", "true")
+        first_day = datetime.datetime(1904, 1, 1) if late else _DAY_ZERO
+        dates = _date_styles(z, names)
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.findall("pr:Relationship", NS)}
         out = []
-        for no, sh in enumerate(wb.findall("m:sheets/m:sheet", NS), start=1):
+        for no, sh in enumerate(wb.findall("m:sheets/m:sheet", NS)[:1 if first_only else None], start=1):
             target = targets.get(sh.get(f"{{{NS['r']}}}id"), "")
             target = target.lstrip("/")
             part = target if target.startswith("xl/") else f"xl/{target}"
             cells = []
             if part in names:
-                root = ET.fromstring(z.read(part))
-                for c in root.iter(f"{{{NS['m']}}}c"):
-                    m = _REF.match(c.get("r", ""))
-                    if not m:
+                for _, row in ET.iterparse(z.open(part)):
+                    if row.tag != f"{{{NS['m']}}}row":
                         continue
-                    kind = c.get("t")
-                    if kind == "inlineStr":
-                        text = "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
-                    else:
-                        v = c.find("m:v", NS)
-                        if v is None or v.text is None:
-                            continue
-                        text = shared[int(v.text)] if kind == "s" else v.text
-                        if kind is None or kind == "n":
-                            num = float(text)
-                            text = str(int(num)) if num.is_integer() and "e" not in text.lower() else text
-                    if text != "":
-                        cells.append((int(m.group(2)), _col_number(m.group(1)), text))
+                    for c in row.iter(f"{{{NS['m']}}}c"):
+                        m = _REF.match(c.get("r", ""))
+                        text = _cell_text(c, shared, dates, first_day)
+                        if m and text:
+                            cells.append((int(m.group(2)), _col_number(m.group(1)), text))
+                    row.clear()
             out.append((no, sh.get("name"), cells))
         return out
 
 
+def _cell_text(c, shared: list, dates: dict, first_day: datetime.datetime) -> str | None:
+    kind = c.get("t")
+    if kind == "inlineStr":
+        return "".join(t.text or "" for t in c.iter(f"{{{NS['m']}}}t"))
+    v = c.find("m:v", NS)
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind not in (None, "n"):
+        return v.text
+    number, style = float(v.text), int(c.get("s", 0))
+    if style in dates:
+        return _date_text(number, dates[style], first_day)
+    return str(int(number)) if number.is_integer() and "e" not in v.text.lower() else v.text
+
+
 def _decode_batches(batches):
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
                 sheets = decode_workbook(bytes(content))
+                rows = [(path, no, name, r, c, v, "ok") for no, name, cells in sheets for r, c, v in cells]
+                rows = rows or [(path, None, None, None, None, None, "no_sheet")]
             except Exception as e:
-                rows.append((path, None, None, None, None, None, f"unreadable: {type(e).__name__}"))
-                continue
-            if not sheets:
-                rows.append((path, None, None, None, None, None, "no_sheet"))
-                continue
-            for no, name, cells in sheets:
-                for r, c, v in cells:
-                    rows.append((path, no, name, r, c, v, "ok"))
-            if not any(cells for _, _, cells in sheets):
-                rows.append((path, None, None, None, None, None, "no_sheet"))
-        yield pd.DataFrame(rows, columns=[f.name for f in DECODED_SCHEMA.fields])
+                rows = [(path, None, None, None, None, None, f"unreadable: {type(e).__name__}")]
+            yield pd.DataFrame(rows, columns=[f.name for f in DECODED_SCHEMA.fields])
+
+
+def workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """Path, size, time and content of the files under ``folder`` that are not empty."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+            .option("recursiveFileLookup", "true").load(folder))
 
 
 def decode_folder(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Decoded cells of every workbook under ``folder``, with a status per file.
 
     Each file becomes its cells with status 'ok', or one row with NULL cell
-    fields and status 'unreadable: ...' or 'no_sheet'. Files are decoded on
-    executors, one file per row of the binary-file scan.
+    fields and status 'empty', 'unreadable: ...' or 'no_sheet'. Files are decoded on
+    executors, one file per row of the binary-file scan. That scan leaves out
+    files of size 0, so the status of those comes from the file listing.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    return files.mapInPandas(_decode_batches, DECODED_SCHEMA)
+    files = workbook_files(spark, folder, pattern)
+    listed = spark.createDataFrame([(unquote(p),) for p in files.inputFiles()], "listed string")
+    listed = listed.select(F.regexp_replace("listed", "^file:/+", "file:/").alias("path"))
+    empty = listed.join(files.select("path"), "path", "left_anti").select(
+        "path", *[F.lit(None).cast(f.dataType).alias(f.name) for f in CELL_SCHEMA.fields[1:]], F.lit("empty").alias("status"))
+    return files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA).unionAll(empty)
 
 
 def decode_status(decoded: DataFrame) -> DataFrame:
@@ -231,7 +306,8 @@ def decode_status(decoded: DataFrame) -> DataFrame:
 
 # ---- exporting groups as workbooks ---------------------------------------------------
 
-def rows_as_sheet(pdf: pd.DataFrame, columns) -> list:
-    """Header plus data rows of a pandas frame, NULLs as empty cells."""
-    data = pdf[list(columns)].astype(object).where(pdf[list(columns)].notna(), None)
-    return [list(columns)] + [list(r) for r in data.itertuples(index=False, name=None)]
+def rows_as_sheet(pdf: pd.DataFrame, columns):
+    """Header plus data rows of a pandas frame, one at a time, NULLs as empty cells."""
+    yield list(columns)
+    for row in pdf[list(columns)].itertuples(index=False, name=None):
+        yield [None if v is None or v is pd.NaT or v is pd.NA or v != v else v for v in row]
