@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barledger.llm.components import connected_components
@@ -193,6 +193,12 @@ def _bounded(small: DataFrame) -> DataFrame:
     return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
 
 
+def _close(n_a: Column, n_b: Column, sketch_a: Column, sketch_b: Column, percent: int) -> Column:
+    """Whether two sets can be similar, judging by their sizes and sketches."""
+    apart = sum(F.bit_count(sketch_a[i].bitwiseXOR(sketch_b[i])) for i in range(SKETCH_BITS // 64))
+    return (100 + percent) * (n_a + n_b - apart) >= 2 * percent * (n_a + n_b)
+
+
 def _similar(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) that are similar: by sketches, by shared prefix tokens, then by all tokens."""
     def attach(pairs, table, *columns):
@@ -200,9 +206,8 @@ def _similar(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: in
             pairs = pairs.join(table.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
         return pairs
     common = lambda name: F.size(F.array_intersect(f"{name}_a", f"{name}_b"))
-    apart = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64))
-    both = F.col("n_a") + F.col("n_b")
-    close = attach(pairs, sets, "n", "sketch").where((100 + percent) * (both - apart) >= 2 * percent * both).select("a", "b")
+    close = attach(pairs, sets, "n", "sketch").where(
+        _close(*[F.col(c) for c in ("n_a", "n_b", "sketch_a", "sketch_b")], percent)).select("a", "b")
     near = attach(close, prefixes, "n", "longer", "matches").where(
         common("longer") >= F.least("matches_a", "matches_b")).select("a", "b", "n_a", "n_b")
     return attach(near, sets, "tokens").withColumn("both", common("tokens")).where(
@@ -216,11 +221,16 @@ def _classes(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     members of each list, its leaders, are compared with all others and then leave it. A
     list is done when all that are left belong together. A family of near copies is
     joined after few leaders, so its pairs are never all made. Nor are pairs that can't be
-    similar, given their sizes and how many of their tokens are in no other document.
+    similar, given their sizes and how many of their tokens are in no other document. Long
+    lists carry sketches too, as most of their pairs are ruled out only by these.
     """
-    traits = ["node", "label", "n", "most"]
-    lists = checkpointed(prefixes.withColumn("label", F.col("node")).select(*traits, F.explode("prefix").alias("token")))
-    possible = (100 + percent) * F.least("most", "leader.most") >= percent * (F.col("n") + F.col("leader.n"))
+    traits = ["node", "label", "n", "most", "sketch"]
+    lists = checkpointed(prefixes.withColumn("label", F.col("node")).select(*traits[:4], F.explode("prefix").alias("token")))
+    long = lists.groupBy("token").agg(F.count("*").alias("members")).where(F.col("members") > COMMON).select("token")
+    long = checkpointed(lists.join(long, "token").join(sets.select("node", "sketch"), "node").select("token", "node", "sketch"))
+    lists = lists.join(long, ["token", "node"], "left")
+    possible = ((100 + percent) * F.least("most", "leader.most") >= percent * (F.col("n") + F.col("leader.n"))) & F.coalesce(
+        _close(*[F.col(c) for c in ("n", "leader.n", "sketch", "leader.sketch")], percent), F.lit(True))
     links, number = None, 0
     classes = sets.select("node", F.col("node").alias("component")).limit(0)
     while True:
