@@ -21,14 +21,20 @@ from barledger.sources.tables import PERIOD_INPUTS, REPORT_CELLS, REPORT_FILES,
 from barledger.sources.workbooks import decode_folder, decode_status
 
 
+def _period_inputs(spark, args):
+    if args.inputs:
+        return read_table(spark, args.inputs, "period_inputs")
+    return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in PERIOD_INPUTS.items()))
+
+
 def _weekly(spark, args):
+    if args.manifest:
+        named = spark.read.parquet(args.manifest) if args.manifest.endswith(".parquet") else spark.read.csv(args.manifest, header=True)
+        manifest = named.select("file", "store_code", F.col("period_start").cast("date"))
+        return weekly.run_from_files(spark, args.orders, args.invoices, manifest, _period_inputs(spark, args), args.out)
     ol = read_table(spark, args.orders, "order_lines")
     ic = read_table(spark, args.invoices, "invoice_charges")
-    if args.inputs:
-        pi = read_table(spark, args.inputs, "period_inputs")
-    else:
-        pi = spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in PERIOD_INPUTS.items()))
-    return weekly.run_period_report(spark, ol, ic, pi, args.out)
+    return weekly.run_period_report(spark, ol, ic, _period_inputs(spark, args), args.out)
 
 
 def _uri(path: str) -> str:
@@ -43,7 +49,8 @@ def _rollup(spark, args):
                .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")))
     errors = decode_status(decoded).select(
         "path", F.when(F.col("status").startswith("unreadable"), F.col("status")).alias("decode_error"))
-    files = listing.join(errors, "path", "left").select(*REPORT_FILES)
+    # The scan behind the listing leaves out files of size 0; the statuses cover them.
+    files = errors.join(listing, "path", "left").na.fill(0, ["size_bytes"]).select(*REPORT_FILES)
     cells = decoded.filter(F.col("status") == "ok").select(*REPORT_CELLS)
     request = rollup_report.request_frame(spark, [_uri(p) for p in args.paths])
     return rollup_report.run_combined_report(spark, request, files, cells, args.out)
@@ -56,6 +63,8 @@ def main(argv=None) -> None:
     w.add_argument("--orders", required=True, help="order export table (Parquet or CSV with header)")
     w.add_argument("--invoices", required=True, help="warehouse invoice table (Parquet or CSV with header)")
     w.add_argument("--inputs", help="typed weekly inputs table")
+    w.add_argument("--manifest", help="table of file, store_code and period_start; --orders and --invoices are then folders "
+                                      "of store exports (CSV) and invoice workbooks as downloaded")
     w.add_argument("--out", required=True, help="output folder")
     r = sub.add_parser("rollup", help="combine saved report workbooks")
     r.add_argument("--reports", required=True, help="folder holding the saved report workbooks")
