@@ -35,7 +35,7 @@ COMMON = 32
 COMPARE_COST = 16
 MAX_MATCHES = 8
 # Each round compares this many times more members of a list with all others.
-GROWTH = 8
+GROWTH = 32
 SKETCH_BITS = 1024
 BROADCAST_ROWS = 1_000_000
 BYTES_AT_ONCE = 1 << 17
