@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barledger.llm.rows import without
 from barledger.session import work_dir
 
 WINDOW_WORDS = 13
@@ -246,8 +247,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         ((n_hit > 0) & (n_hit >= F.col("n_words") * F.lit(min_share).cast("decimal(9,6)"))).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the contaminated ones, all columns unchanged; rows without an id stay."""
-    dropped = find_contamination(docs, benchmark, id_col, **options).where("contaminated").select(
-        F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      **options) -> DataFrame:
+    """``docs`` without the contaminated ones, all columns unchanged.
+
+    Rows are told apart by id and text, so a clean text stays where its id
+    repeats, and a contaminated one goes where it has no id.
+    """
+    row = F.xxhash64(id_col, text_col)
+    keyed = docs.select(row.alias("row"), F.col(text_col).alias("text"))
+    found = find_contamination(keyed, benchmark, "row", **options).where("contaminated")
+    return without(docs, found, doc_id=row)

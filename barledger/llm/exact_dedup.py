@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barledger.llm.rows import without
+from barledger.session import checkpointed
+
 PREFIX_CHARS = 256
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      prefix_chars: int = PREFIX_CHARS) -> DataFrame:
-    """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``.
+    """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
+    The hash is null where length or prefix already told a text from all others.
     Texts are equal when every byte is; a null text counts as empty. Of equal
     texts the largest id stays. Rows that repeat an id and its text stay or go
     together. Rows without an id go when an equal text has an id, and stay
@@ -39,22 +43,38 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                  .groupBy("_length", "_prefix").agg(F.count("*").alias("_n"), F.max("doc_id").alias("doc_id")))
     shared_prefix = by_prefix.where("_n > 1").select("_length", "_prefix")
 
-    hashed = (rows.select("doc_id", "_length", prefix, "_text")
-              .join(shared_prefix, ["_length", "_prefix"], "left_semi")
-              .select("doc_id", F.sha2("_text", 256).alias("_sha")))
-    groups = hashed.groupBy("_sha").agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
-    compared = hashed.join(groups, "_sha").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"))
+    # Ids and hashes are stored, so that the texts are shuffled once for both uses below.
+    hashed = checkpointed(rows.select("doc_id", "_length", prefix, "_text")
+                          .join(shared_prefix, ["_length", "_prefix"], "left_semi")
+                          .select("doc_id", F.sha2("_text", 256).alias("text_sha256")))
+    groups = hashed.groupBy("text_sha256").agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
+    compared = hashed.join(groups, "text_sha256").select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
     settled = by_length.where("_n = 1").select("doc_id").unionAll(by_prefix.where("_n = 1").select("doc_id")).select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
+        F.lit(None).cast("string").alias("text_sha256"))
     return settled.unionByName(compared)
 
 
+def text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``exact_duplicates`` with the SHA-256 of every text, also of those that have no copy.
+
+    Each row of ``docs`` gives one row, also where ids repeat or are missing.
+    """
+    copies = exact_duplicates(docs, id_col, text_col).where("group_size > 1").select(
+        "text_sha256", "keep_id", "group_size").distinct()
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("text_sha256"))
+    keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return rows.join(copies, "text_sha256", "left").select(
+        "doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256")
+
+
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that ``exact_duplicates`` drops, all columns unchanged.
 
-    Rows without an id cannot be told apart and stay.
+    Rows that share an id but not the text are judged apart. Rows without an id stay.
     """
-    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    return without(docs, exact_duplicates(docs, id_col, text_col).where("not kept"),
+                   doc_id=F.col(id_col), text_sha256=F.sha2(F.coalesce(text_col, F.lit("")), 256))

@@ -21,10 +21,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, with every text's SHA-256."""
-    docs = _table(spark, data_dir, "documents")
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return exact_dedup.exact_duplicates(docs).join(digests, "doc_id").select(
-        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return exact_dedup.text_groups(_table(spark, data_dir, "documents"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barledger.llm.components import connected_components
+from barledger.llm.rows import without
 from barledger.session import checkpointed
 
 SHINGLE_WORDS = 4
@@ -202,28 +203,33 @@ def near_links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per document: ``doc_id``, ``fp`` (signed 64-bit fingerprint), ``component_id``.
+    """One row per document: ``doc_id``, ``fp`` (signed 64-bit fingerprint), ``component_id``, ``text_hash``.
 
     Documents are linked when their fingerprints differ in at most ``max_bits``
-    bits; ``component_id`` is the smallest id reachable over links. Null and
-    empty texts have fingerprint zero and link like any other. Rows without an
-    id get the component of their fingerprint, or null where no linked row has
-    an id. Repeated rows repeat their result; other columns are ignored.
+    bits; ``component_id`` is the smallest id reachable over links, also over
+    rows without an id, or null where no linked row has an id. Null and empty
+    texts have fingerprint zero and link like any other. Repeated rows repeat
+    their result, and rows that share an id but not the text are linked apart;
+    ``text_hash`` tells them apart. Other columns are ignored.
     """
     prints = checkpointed(docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                                      F.xxhash64(text_col).alias("text_hash"),
                                       fingerprint_column(F.col(text_col), words).alias("fp")))
-    nodes = checkpointed(prints.where("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("node")))
-    roots = connected_components(near_links(nodes, max_bits))
-    classes = nodes.join(roots, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(classes, "fp", "left").select("doc_id", "fp", "component_id")
+    # Fingerprints are the nodes: an id may stand on several texts, or on none.
+    nodes = checkpointed(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(near_links(nodes.select("fp", F.col("fp").alias("node")), max_bits))
+    classes = nodes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("root"))
+    first = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(classes.join(first, "root"), "fp").select("doc_id", "fp", "component_id", "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each near-duplicate component, the one with the smallest id.
 
-    All columns are unchanged. Rows without an id cannot be told apart and stay.
+    All columns are unchanged. Rows that share an id but not the text are judged
+    apart. Rows without an id stay, and so do near copies that share the smallest id.
     """
-    found = near_duplicates(docs, id_col, text_col, words, max_bits)
-    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    found = near_duplicates(docs, id_col, text_col, words, max_bits).where("doc_id <> component_id")
+    return without(docs, found, doc_id=F.col(id_col).cast("long"), text_hash=F.xxhash64(text_col))

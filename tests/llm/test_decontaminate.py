@@ -71,3 +71,9 @@ def test_drop_contaminated_keeps_clean_documents(spark, make_docs):
     docs = make_docs([(1, "so alpha beta gamma"), (2, "clean text"), (3, None)])
     left = drop_contaminated(docs, bench)
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [2, 3]
+
+
+def test_drop_contaminated_judges_texts_with_one_id_apart(spark, make_docs):
+    bench = spark.createDataFrame([(1, "alpha beta gamma")], "item_id long, text string")
+    left = drop_contaminated(make_docs([(1, "so alpha beta gamma"), (1, "clean"), (None, "alpha beta gamma"), (None, "x")]), bench)
+    assert column_rows(left, "doc_id", "text") == [(1, "clean"), (None, "x")]

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 
-from barledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from barledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, text_groups
 from tests.llm.test_simhash import column_rows
 
 
@@ -40,3 +41,20 @@ def test_matches_brute_force_on_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     assert column_rows(exact_duplicates(docs), "doc_id", "keep_id", "group_size", "kept") == brute_force(rows)
+
+
+def sha(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_each_row_has_one_result_where_ids_repeat_or_are_missing(make_docs):
+    rows = [(1, "a"), (2, "a"), (1, "b"), (3, None), (4, ""), (None, "a"), (None, "long text")]
+    got = column_rows(text_groups(make_docs(rows)), "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    assert got == sorted([(1, 2, 3, False, sha("a")), (2, 2, 3, True, sha("a")), (None, 2, 3, False, sha("a")),
+                          (1, 1, 1, True, sha("b")), (3, 4, 2, False, sha("")), (4, 4, 2, True, sha("")),
+                          (None, None, 1, True, sha("long text"))], key=str)
+
+
+def test_drop_keeps_other_texts_of_a_dropped_id(make_docs):
+    left = drop_exact_duplicates(make_docs([(1, "a"), (2, "a"), (1, "b")]))
+    assert column_rows(left, "doc_id", "text") == [(1, "b"), (2, "a")]

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from barledger.llm.components import connected_components
 from barledger.llm.simhash import GrayIndex, block_masks, drop_near_duplicates, fingerprint, near_duplicates, near_links
@@ -110,3 +111,21 @@ def test_odd_rows_and_empty_table(make_docs, odd_rows):
     assert left.columns == docs.columns
     assert {1, 4, None} <= {r.doc_id for r in left.collect()}
     assert not {2, 3, 5, 10} & {r.doc_id for r in left.collect()}
+
+
+def test_repeated_and_missing_ids_keep_texts_apart(make_docs):
+    copy, other = "the quick brown fox jumps over the dog", "nine small boats left the harbour at dawn"
+    docs = make_docs([(5, copy), (1, copy.upper()), (5, other), (None, other), (7, other)])
+    found = {(r.doc_id, r.component_id) for r in near_duplicates(docs).where("fp <> 0").collect()}
+    assert found == {(5, 1), (1, 1), (5, 5), (None, 5), (7, 5)}
+    left = column_rows(drop_near_duplicates(docs), "doc_id", "text")
+    assert left == sorted([(1, copy.upper()), (5, other), (None, other)], key=str)
+
+
+def test_links_run_through_rows_without_an_id(make_docs, monkeypatch):
+    # Made-up fingerprints in a chain: the ends are linked only over the row in the middle.
+    prints = {"a": 0b1111, "b": 0b11111111, "c": 0b111111111111}
+    monkeypatch.setattr("barledger.llm.simhash.fingerprint_column", lambda text, words: F.coalesce(
+        *[F.when(text == t, F.lit(fp)) for t, fp in prints.items()]).cast("long"))
+    found = near_duplicates(make_docs([(3, "a"), (None, "b"), (2, "c")]))
+    assert column_rows(found, "doc_id", "component_id") == [(2, 2), (3, 2), (None, 2)]
