@@ -45,20 +45,9 @@ def report_name_period(*names) -> tuple[Column, Column]:
     The first name that has the pattern decides; if either of its dates is not
     real, both are NULL.
     """
-    start = end = None
-    matched = F.lit(False)
-    for n in names:
-        n = _col(n)
-        hit = F.coalesce(F.regexp_extract(n, REPORT_PERIOD, 0) != F.lit(""), F.lit(False))
-        s = F.try_to_date(F.regexp_extract(n, REPORT_PERIOD, 1), "yyyy-MM-dd")
-        e = F.try_to_date(F.regexp_extract(n, REPORT_PERIOD, 2), "yyyy-MM-dd")
-        s = F.when(s.isNotNull() & e.isNotNull(), s)
-        e = F.when(s.isNotNull() & e.isNotNull(), e)
-        take = ~matched & hit
-        start = F.when(take, s) if start is None else F.when(take, s).otherwise(start)
-        end = F.when(take, e) if end is None else F.when(take, e).otherwise(end)
-        matched = matched | hit
-    return start, end
+    found = F.coalesce(*[F.regexp_substr(_col(n), F.lit(REPORT_PERIOD)) for n in names])
+    start, end = [F.try_to_date(F.regexp_extract(found, REPORT_PERIOD, i), "yyyy-MM-dd") for i in (1, 2)]
+    return F.when(end.isNotNull(), start), F.when(start.isNotNull(), end)
 
 
 def period_label(start, end, fallback) -> Column:

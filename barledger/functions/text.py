@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,27 +36,24 @@ def normalize_label(c) -> Column:
     return F.lower(python_strip(s))
 
 
-def parse_amount(c) -> Column:
-    """Number shown in a statement cell, or NULL.
+def with_amount(df: DataFrame, text: str, name: str) -> DataFrame:
+    """``df`` with the number shown in the cell text column ``text`` as column ``name``, or NULL.
 
     Trims; empty text is NULL; enclosing parentheses negate; '$', commas and
     no-break spaces are removed; a trailing '%' divides by 100; what is left must
-    be a decimal number.
+    be a decimal number. Each step is a column of its own: nested in one
+    expression, the steps would repeat each other many times over.
     """
-    s = python_strip(_col(c))
-    neg = s.startswith("(") & s.endswith(")")
-    inner = F.when(neg, F.regexp_replace(s, r"^\(+|\)+$", "")).otherwise(s)
-    inner = python_strip(F.regexp_replace(inner, "[$,\u00a0]", ""))
-    pct = inner.endswith("%")
-    body = F.when(pct, F.regexp_replace(inner, "%+$", "")).otherwise(inner)
-    body = python_strip(body)
-    number = F.when(
-        body.rlike(r"^[+\-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+\-]?[0-9]+)?$"),
-        body.try_cast("double"),
-    )
-    number = F.when(pct, number / F.lit(100.0)).otherwise(number)
-    number = F.when(neg, -number).otherwise(number)
-    return F.when(s != F.lit(""), number)
+    shown, inner, digits = F.col("_shown"), F.col("_inner"), F.col("_digits")
+    negative = shown.startswith("(") & shown.endswith(")")
+    percent = inner.endswith("%")
+    number = F.when(digits.rlike(r"^[+\-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+\-]?[0-9]+)?$"), digits.try_cast("double"))
+    return (df.withColumn("_shown", python_strip(text))
+            .withColumn("_inner", python_strip(F.regexp_replace(
+                F.when(negative, F.regexp_replace(shown, r"^\(+|\)+$", "")).otherwise(shown), "[$,\u00a0]", "")))
+            .withColumn("_digits", python_strip(F.regexp_replace(inner, "%+$", "")))
+            .withColumn(name, number / F.when(percent, 100.0).otherwise(1.0) * F.when(negative, -1.0).otherwise(1.0))
+            .drop("_shown", "_inner", "_digits"))
 
 
 # Display kind of a statement value by its lower-cased label; the first rule

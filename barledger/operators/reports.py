@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barledger.functions.dates import file_name, period_label, report_name_period
-from barledger.functions.text import normalize_label, parse_amount, python_strip
+from barledger.functions.text import normalize_label, python_strip, with_amount
 
 
 def report_scan_status(rollup_requests: DataFrame, report_files: DataFrame, report_cells: DataFrame) -> DataFrame:
@@ -88,8 +88,7 @@ def report_metric_map(report_cells: DataFrame, choice_full: DataFrame) -> DataFr
         F.max(F.when(F.col("cell_col") == F.col("label_col"), F.col("value"))).alias("label"),
         F.max(F.when(F.col("cell_col") == F.col("value_col"), F.col("value"))).alias("value_text"),
     ).filter(F.col("label").isNotNull())
-    keyed = rows.select("path", "cell_row", normalize_label("label").alias("label_key"),
-                        parse_amount("value_text").alias("value"))
+    keyed = with_amount(rows, "value_text", "value").withColumn("label_key", normalize_label("label"))
     return keyed.groupBy("path", "label_key").agg(
         F.min("cell_row").alias("first_row"),
         F.max_by("value", "cell_row").alias("value"),
