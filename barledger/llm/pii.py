@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barledger.llm.boosting import BoostedTrees
-from barledger.llm.spans import SPANS, in_order
+from barledger.llm.spans import SPANS, in_order, overlap_test
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
 KINDS = [*BASE_KINDS, "number", "contact"]
@@ -161,15 +161,16 @@ def examples(text: str) -> list[tuple[list[float], bool]]:
     be either are left out. At most ``PLACES`` places of a text are used.
     """
     strict, rng = strict_spans(text), Random(zlib.crc32(text.encode("utf-8", "replace")))
+    taken = overlap_test(strict)
     out = [(features(text, *c), False) for c in candidates(text)
-           if c[0] == "number" and not _overlaps(c[1], c[2], strict) and _clearly_other(text, c[1], c[2])]
+           if c[0] == "number" and not taken(c[1], c[2]) and _clearly_other(text, c[1], c[2])]
 
     def put(form: str, start: int, end: int, personal: bool) -> None:
         before = text[max(0, start - 31):start]
         near, first, last = before + form + text[end:end + 31], len(before), len(before) + len(form)
-        known = strict_spans(near)
+        known = overlap_test(strict_spans(near))
         for kind, s, e in candidates(near):
-            if ((s, e) == (first, last) if personal else first <= s and e <= last) and not _overlaps(s, e, known):
+            if ((s, e) == (first, last) if personal else first <= s and e <= last) and not known(s, e):
                 out.append((features(near, kind, s, e), personal))
 
     places = [s for s in strict if s[0] != "ip"]
@@ -204,10 +205,6 @@ class CandidateModel:
     threshold: float
 
 
-def _overlaps(start: int, end: int, spans: list[tuple]) -> bool:
-    return any(s < end and start < e for _, s, e, _ in spans)
-
-
 def train_candidate_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           max_documents: int = TRAIN_DOCUMENTS, max_candidates: int = TRAIN_CANDIDATES,
                           min_precision: float = MIN_PRECISION) -> CandidateModel:
@@ -253,8 +250,9 @@ def pii_column(text: Column, model: CandidateModel) -> Column:
             strict = strict_spans(text)
             found.append(strict)
             if model.trees:
+                taken = overlap_test(strict)
                 for c in candidates(text):
-                    if not _overlaps(c[1], c[2], strict):
+                    if not taken(c[1], c[2]):
                         loose.append((i, c))
                         rows.append(features(text, *c))
         if rows:

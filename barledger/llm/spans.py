@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +26,19 @@ def spans_text(spans: Column, kinds: list[str] | None = None) -> Column:
 def in_order(spans: list[tuple], kinds: list[str]) -> list[tuple]:
     """Distinct spans by start, then by the place of their kind in ``kinds``, then by end."""
     return sorted({s[:3]: s for s in spans}.values(), key=lambda s: (s[1], kinds.index(s[0]), s[2]))
+
+
+def overlap_test(spans: list[tuple]) -> Callable[[int, int], bool]:
+    """Tells whether a stretch of text overlaps any of ``spans``, in logarithmic time."""
+    starts, ends = [], []
+    for _, start, end, _ in sorted(spans, key=lambda s: s[1]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def overlaps(start: int, end: int) -> bool:
+        last = bisect_left(starts, end) - 1
+        return last >= 0 and start < ends[last]
+    return overlaps

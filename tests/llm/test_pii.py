@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from barledger.llm.boosting import BoostedTrees
-from barledger.llm.pii import CandidateModel, luhn, pii_column, strict_spans, train_candidate_model
+from barledger.llm.pii import CandidateModel, features, luhn, pii_column, strict_spans, train_candidate_model
+from barledger.llm.spans import overlap_test
 from tests.llm.test_simhash import column_rows
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
@@ -68,3 +70,22 @@ def test_odd_rows_and_nothing_to_learn_from(make_docs, odd_rows):
     assert model == CandidateModel(None, 1.0)
     found = make_docs(odd_rows).select("doc_id", F.size(pii_column(F.col("text"), model)).alias("n"))
     assert column_rows(found, "doc_id", "n") == sorted([(r[0], 0) for r in odd_rows], key=str)
+
+
+def test_overlap_test_matches_comparing_all_spans():
+    rng = random.Random(5)
+    for _ in range(200):
+        spans = [("x", s, s + rng.randint(1, 9), None) for s in rng.choices(range(60), k=rng.randint(0, 8))]
+        overlaps = overlap_test(spans)
+        for start in range(60):
+            end = start + rng.randint(1, 6)
+            assert overlaps(start, end) == any(s < end and start < e for _, s, e, _ in spans)
+
+
+def test_a_log_of_several_megabytes_keeps_all_its_spans(make_docs):
+    rng, width = np.random.default_rng(1), len(features("1", "number", 0, 1))
+    x = rng.random((200, width))
+    model = CandidateModel(BoostedTrees().fit(x, (x[:, 0] > 0.5).astype(float)), 2.0)
+    line = "call +49 30 12345678 or 030 555 1234, mail jane@example.com\n"
+    found = make_docs([(1, line * 40_000)]).select(F.size(pii_column(F.col("text"), model)).alias("n")).first()
+    assert found.n == 80_000
