@@ -10,6 +10,7 @@ import base64
 import binascii
 import json
 import re
+from itertools import zip_longest
 
 import pandas as pd
 from pyspark.sql import Column
@@ -75,7 +76,6 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 OPENSSH = b"openssh-key-v1\0"
-LONGEST_KEY = 1 << 14
 INTEGER, OCTETS, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 
 
@@ -112,27 +112,35 @@ def _least_size(data: bytes) -> int:
         for _ in range(min(keys, 8) + 1):  # public keys, then the private part
             at += 4 + int.from_bytes(data[at:at + 4], "big")
         return at
-    if len(data) < 4 or data[0] != SEQUENCE:
+    if len(data) < 8 or data[0] != SEQUENCE:
         return 0
     n = data[1] & 0x7F if data[1] & 0x80 else 0
-    return 2 + n + int.from_bytes(data[2:2 + n], "big") if n in (1, 2) else 2 + data[1] if data[1] < 0x80 else 0
+    inner = data[2 + n:4 + n]
+    # A key begins with a version of one byte, an encrypted one with the name of its cipher.
+    if n > 4 or not (inner == bytes([INTEGER, 1]) or inner[:1] == bytes([SEQUENCE])):
+        return 0
+    return 2 + n + (int.from_bytes(data[2:2 + n], "big") if n else data[1])
 
 
 def _wrapped_key(text: str, first: re.Match) -> tuple[int, str] | None:
     """End and kind of a base64 key that starts with the match ``first`` and goes on in the lines after it.
 
-    The lengths inside the key tell how many lines belong to it.
+    The lengths inside the key tell how many lines belong to it, however many.
     """
-    lines, end = first[0], first.end()
-    need = _least_size(_unbase64(lines[:len(lines) // 4 * 4]))
-    while len(lines.rstrip("=")) * 3 // 4 < need <= LONGEST_KEY:
-        line = _NEXT_LINE.match(text, end)
-        if not line:
-            return None
-        lines, end = lines + line[1], line.end()
-        if lines.startswith("b3Blb"):
-            need = _least_size(_unbase64(lines[:len(lines) // 4 * 4]))
-    kind = private_key(_unbase64(lines)) if end > first.end() else None
+    lines, end = [first[0]], first.end()
+    size = len(first[0].rstrip("="))
+    need = _least_size(_unbase64(first[0][:len(first[0]) // 4 * 4]))
+    while size * 3 // 4 < need:
+        while size * 3 // 4 < need:
+            line = _NEXT_LINE.match(text, end)
+            if not line:
+                return None
+            lines.append(line[1])
+            size, end = size + len(line[1].rstrip("=")), line.end()
+        # Some keys hold several lengths in a row: the next one can be read only now.
+        so_far = "".join(lines)
+        need = _least_size(_unbase64(so_far[:len(so_far) // 4 * 4]))
+    kind = private_key(_unbase64("".join(lines))) if end > first.end() else None
     return (end, kind) if kind else None
 
 
@@ -150,10 +158,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, str | None]]:
     for m in _SIGNED.finditer(text):
         if algorithm := signed_token(m[0]):
             found.append(("token", m.start(), m.end(), algorithm))
-    covered, armoured = 0, []
-    for m in _ARMOUR.finditer(text):
+    armoured, openings = [], list(_ARMOUR.finditer(text))
+    for m, after in zip_longest(openings, openings[1:]):
         closing = f"-----END {m[1]}-----"
-        if m.start() < covered or (end := text.find(closing, m.end())) < 0:
+        # An end belongs to the nearest opening before it.
+        if (end := text.find(closing, m.end(), after.start() if after else len(text))) < 0:
             continue
         lines = [x for x in _ESCAPED_BREAK.sub("\n", text[m.end():end]).splitlines() if ":" not in x]
         if kind := private_key(_unbase64("".join(_BREAKS.sub("", "\n".join(lines)).split()).replace("\\", ""))):
