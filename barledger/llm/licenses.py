@@ -188,19 +188,21 @@ def spaced_words(text: Column) -> Column:
 
 
 def _detections(spaced: Column, rule: Column) -> Column:
-    """Start, end, rank, label and confidence of every match of one rule."""
+    """Start, end, rank, label and confidence of every match of one rule.
+
+    Matches end at the running sum of the gaps between them and their lengths.
+    Doubling steps form the sum, so time is near linear in the number of matches.
+    """
     between = F.transform(F.split(spaced, rule["pattern"], -1), lambda x: F.length(x))
     lengths = F.transform(F.regexp_extract_all(spaced, rule["pattern"], F.lit(0)), lambda x: F.length(x))
-    pairs = F.zip_with(F.slice(between, 1, F.size(lengths)), lengths, lambda a, b: F.struct(a.alias("gap"), b.alias("size")))
-    none = F.array().cast("array<struct<start:int,below:int,rank:int,label:string,confidence:double>>")
-    return F.aggregate(
-        pairs, F.struct(F.lit(0).alias("at"), none.alias("found")),
-        lambda s, m: F.struct(
-            (s["at"] + m["gap"] + m["size"]).alias("at"),
-            F.array_append(s["found"], F.struct(
-                (s["at"] + m["gap"]).alias("start"), (-(s["at"] + m["gap"] + m["size"])).alias("below"),
-                rule["rank"].alias("rank"), rule["label"].alias("label"), rule["confidence"].alias("confidence"))).alias("found")),
-        lambda s: s["found"])
+    steps = F.zip_with(F.slice(between, 1, F.size(lengths)), lengths, lambda gap, size: gap + size)
+    doublings = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(lengths) + F.lit(1))).cast("int")),
+                            lambda k: F.pow(F.lit(2.0), k).cast("int"))
+    ends = F.aggregate(doublings, steps, lambda sums, back: F.transform(
+        sums, lambda x, i: x + F.coalesce(F.get(sums, i - back), F.lit(0))))
+    return F.zip_with(ends, lengths, lambda end, size: F.struct(
+        (end - size).alias("start"), (-end).alias("below"), rule["rank"].alias("rank"), rule["label"].alias("label"),
+        rule["confidence"].alias("confidence")))
 
 
 def licence_labels(spaced: Column) -> Column:

@@ -83,3 +83,9 @@ def test_short_forms_and_names_without_a_version(make_docs):
     }
     found = licence_notices(make_docs(list(enumerate(texts)))).collect()
     assert {list(texts)[r.doc_id]: r.labels for r in found} == texts
+
+
+def test_a_text_with_very_many_notices(make_docs):
+    text = "Released under the MIT License. " * 40_000 + "Apache License, Version 2.0"
+    found = licence_notices(make_docs([(1, text)])).first()
+    assert found.n_words == 5 * 40_000 + 5 and found.labels == "apache-2.0,mit"
