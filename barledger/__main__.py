@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from barledger.plans import rollup_report, weekly
+from barledger.plans import ingest, rollup_report, weekly
 from barledger.session import build_session
 from barledger.sources.tables import PERIOD_INPUTS, REPORT_CELLS, REPORT_FILES, read_table
 from barledger.sources.workbooks import decode_folder, decode_status
@@ -37,6 +37,10 @@ def _weekly(spark, args):
     return weekly.run_period_report(spark, ol, ic, _period_inputs(spark, args), args.out)
 
 
+def _orders(spark, args):
+    return ingest.store_orders_log(spark, read_table(spark, args.orders, "order_lines"), args.out)
+
+
 def _uri(path: str) -> str:
     """A local path in the form the binary-file scan reports ('file:/...'); URIs pass unchanged."""
     return path if ":" in path.split("/", 1)[0] else "file:" + os.path.abspath(path)
@@ -66,6 +70,9 @@ def main(argv=None) -> None:
     w.add_argument("--manifest", help="table of file, store_code and period_start; --orders and --invoices are then folders "
                                       "of store exports (CSV) and invoice workbooks as downloaded")
     w.add_argument("--out", required=True, help="output folder")
+    o = sub.add_parser("orders", help="order log of exports whose invoices have not arrived yet")
+    o.add_argument("--orders", required=True, help="order export table (Parquet or CSV with header)")
+    o.add_argument("--out", required=True, help="output folder")
     r = sub.add_parser("rollup", help="combine saved report workbooks")
     r.add_argument("--reports", required=True, help="folder holding the saved report workbooks")
     r.add_argument("--out", required=True, help="output folder")
@@ -73,7 +80,7 @@ def main(argv=None) -> None:
     p.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = p.parse_args(argv)
     spark = build_session(args.master)
-    result = _weekly(spark, args) if args.command == "weekly" else _rollup(spark, args)
+    result = {"weekly": _weekly, "orders": _orders, "rollup": _rollup}[args.command](spark, args)
     result.show(50, truncate=False)
 
 

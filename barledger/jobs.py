@@ -28,9 +28,9 @@ def _tables(spark: SparkSession, data_dir: str, *names):
 # ---- ledger -----------------------------------------------------------------
 
 def orders_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line-level order log from the order export alone."""
+    """Line-level order log from the order export alone, written by store and week; returns the stored log."""
     (ol,) = _tables(spark, data_dir, "order_lines")
-    return ledger.orders_log(ol)
+    return ingest.store_orders_log(spark, ol, work_dir(spark, "orders_log"))
 
 
 def master_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def shipment_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unclassified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines in no pack band, by price."""
-    return audits.unclassified_lines(orders_log(spark, data_dir))
+    return audits.unclassified_lines(ledger.orders_log(*_tables(spark, data_dir, "order_lines")))
 
 
 def sample_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,12 +400,11 @@ def saved_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """Saved weekly reports against the ledger recomputed for the same store and week."""
     _, rc, choice, _, _, periods = _report_parts(spark, data_dir)
     metrics = reports.report_metrics(reports.report_metric_map(rc, choice))
-    st = period_statement(spark, data_dir).filter(F.col("line_no").isin(2, 26, 32)).groupBy(
-        "store_code", "period_start").agg(
-        F.max(F.when(F.col("line_no") == 2, F.col("Value"))).alias("ledger_revenue"),
-        F.max(F.when(F.col("line_no") == 26, F.col("Value"))).alias("ledger_total_sold"),
-        F.max(F.when(F.col("line_no") == 32, F.col("Value"))).alias("ledger_ending"))
-    return reports.saved_report_reconciliation(metrics, periods, st)
+    frame = statement.weekly_frame(*_tables(spark, data_dir, "order_lines", "invoice_charges", "period_inputs"))
+    values = statement.statement_values(frame)
+    recomputed = frame.select("store_code", "period_start", *[values[line][0].alias(name) for line, name in (
+        ("revenue", "ledger_revenue"), ("total_sold", "ledger_total_sold"), ("ending_inventory", "ledger_ending"))])
+    return reports.saved_report_reconciliation(metrics, periods, recomputed)
 
 
 # ---- ingest and end-to-end weekly run -------------------------------------------------
