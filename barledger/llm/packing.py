@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -19,12 +20,14 @@ PIECES_PER_SHARD = 10_000
 WEIGHTS = (1.0, 1.0, 1.0)
 LETTERS_PER_TOKEN = 4
 ROWS_AT_ONCE = 1000
-CACHED_WORDS = 200_000
-CACHED_PARTS = 450_000
+CACHED_WORDS = 300_000
+CACHED_PARTS = 500_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Letters, then ASCII marks without the apostrophe, which can start a token with the letters after it.
 _WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+# Lower-case Latin letters, which no normal form changes.
+_LATIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u017f]+")
 
 # The letters that stand for bytes in byte-level vocabularies: printable Latin-1
 # characters for themselves, the others from U+0100 on in order.
@@ -43,33 +46,47 @@ class WordCache(dict):
     def __init__(self, tokenizer, words: int = CACHED_WORDS, parts: int = CACHED_PARTS):
         super().__init__({"": b""})
         self.tokenizer, self.max_words, self.max_parts, self.parts = tokenizer, words, parts, {"": b""}
+        self.model = tokenizer.model
         # Byte-level models can be asked for a lower-case word directly, which skips the
-        # normalizer. Whether this tokenizer is such a one is tried out on some words.
-        self.direct = False
+        # normalizer. Whether this tokenizer is such a one, and whether it lower-cases,
+        # is tried out on some words.
         tried = ["a", "word", "straße", "niño", "français", "ÿþ", "zzzqqqxxx"]
         self.direct = all(self._letters(w) == self._whole(w) for w in tried)
+        self.lowers = all(self._whole(w.upper()) == self._whole(w.upper().lower()) for w in tried)
 
     def _whole(self, part: str) -> list[int]:
         return self.tokenizer.encode(part, add_special_tokens=False).ids
 
     def _letters(self, part: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(part.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return [t.id for t in self.model.tokenize(part)]
 
     def _encode(self, part: str) -> bytes:
-        ids = self.parts.get(part)
+        # Only Latin capitals are lowered here: elsewhere the tokenizer's rules can differ from Python's.
+        lower = part.lower() if self.lowers else part
+        latin = _LATIN.fullmatch(lower)
+        key = lower if latin else part
+        ids = self.parts.get(key)
         if ids is None:
             if len(self.parts) >= self.max_parts:
                 self.parts.clear()
-            plain = self.direct and part.isalpha() and part.islower() and max(part) < "\u0180"
-            ids = self._letters(part) if plain else self._whole(part)
+            ids = self._letters(key) if latin and self.direct else self._whole(part)
             ids = struct.pack(f"<{len(ids)}I", *ids)
             if len(part) < 100:
-                self.parts[part] = ids
+                self.parts[key] = ids
         return ids
 
     def __missing__(self, word: str) -> bytes:
         found = _WORD_AND_MARKS.fullmatch(word)
-        ids = self._encode(found[1]) + self._encode(found[2]) if found else self._encode(word)
+        # A few letters, such as the dotted capital I, end in a combining mark once normalized; marks join it.
+        if found and (word.isascii() or unicodedata.normalize("NFC", found[1]).lower()[-1].isalpha()):
+            letters, marks = found.groups()
+            ids = self._encode(letters)
+            if marks:
+                ids += self._encode(marks)
+        else:
+            ids = self._encode(word)
         if len(word) < 100:
             if len(self) >= self.max_words:
                 self.clear()

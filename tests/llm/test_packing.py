@@ -46,7 +46,8 @@ def test_documents_round_trip_in_few_sequences(spark, sf001, tokenizer):
 
 
 def test_odd_rows_round_trip(make_docs, odd_rows, tokenizer):
-    rows = odd_rows + [(40, "It's 5 o'clock: x² ½ é don't stop'll we re"), (41, "Σίσυφος ΣΑΣ İstanbul")]
+    rows = odd_rows + [(40, "It's 5 o'clock: x² ½ é don't stop'll we re"), (41, "Σίσυφος ΣΑΣ İstanbul"),
+                       (42, "Été ÉTÉ, É. İ. \u0958, ŒUVRE-Œuvre")]
     check_round_trip(rows, pack_documents(make_docs(rows)).collect(), tokenizer)
     assert pack_documents(make_docs([])).collect() == []
 
