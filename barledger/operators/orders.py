@@ -83,14 +83,11 @@ def fulfilment_backlog(order_lines: DataFrame, invoice_charges: DataFrame) -> Da
              .agg(F.min("period_start").alias("ship_period")))
     o = orders.join(ships, ORDER_KEY, "left")
     closes_at = F.when(F.col("ship_period").isNotNull(), F.greatest("order_period", "ship_period"))
-    events = (o.select("store_code", F.col("order_period").alias("period_start"),
-                       F.lit(1).alias("new"), F.lit(0).alias("shipped"), F.lit(0).alias("closed"))
-              .unionByName(o.filter(F.col("ship_period").isNotNull()).select(
-                  "store_code", F.col("ship_period").alias("period_start"),
-                  F.lit(0).alias("new"), F.lit(1).alias("shipped"), F.lit(0).alias("closed")))
-              .unionByName(o.filter(closes_at.isNotNull()).select(
-                  "store_code", closes_at.alias("period_start"),
-                  F.lit(0).alias("new"), F.lit(0).alias("shipped"), F.lit(1).alias("closed"))))
+    event = lambda at, kind: F.struct(at.alias("period_start"), *[
+        F.lit(int(k == kind)).alias(k) for k in ("new", "shipped", "closed")])
+    # Orders that never shipped have events without a week, which match no week of the calendar.
+    events = o.select("store_code", F.inline(F.array(
+        event(F.col("order_period"), "new"), event(F.col("ship_period"), "shipped"), event(closes_at, "closed"))))
     per_week = events.groupBy(*KEYS).agg(F.sum("new").alias("new"), F.sum("shipped").alias("shipped"),
                                          F.sum("closed").alias("closed"))
     span = orders.groupBy("store_code").agg(F.min("order_period").alias("first"), F.max("order_period").alias("last"))
