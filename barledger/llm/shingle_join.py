@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -162,19 +161,33 @@ def choose_prefix(size: int, levels: list[tuple[int, list[tuple[int, int]]]], co
     return tokens(short), tokens(short + matches - 1), matches
 
 
+def _shared_tokens(column: pa.ListArray) -> Iterator[list[tuple[int, int]]]:
+    """Each row's (documents, token) pairs; none for null.
+
+    Only one row at a time becomes Python objects, which take many times the room of the column.
+    """
+    docs, tokens = (column.values.field(name).to_numpy() for name in ("docs", "token"))
+    offsets = column.offsets.to_numpy()
+    for start, end, valid in zip(offsets, offsets[1:], column.is_valid().to_numpy(zero_copy_only=False)):
+        yield list(zip(docs[start:end].tolist(), tokens[start:end].tolist())) if valid else []
+
+
 def _prefixes(percent: int, complete: bool):
     """Applies ``choose_prefix`` to rows of one or two levels; documents without candidates have an empty prefix."""
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             rows = []
-            for r in pdf.itertuples(index=False):
-                levels = []
-                for seen, shared in ((r.seen, r.shared), (r.n - r.seen, r.rest))[:1 + complete]:
-                    shared = [] if shared is None else [(x["docs"], x["token"]) for x in shared]
-                    levels.append((seen - len(shared), shared))
-                found = choose_prefix(r.n, levels, complete, percent)
-                rows.append((r.node, r.n, r.n - sum(alone for alone, _ in levels), *(found or (None, None, 0))))
-            yield pd.DataFrame(rows, columns=["node", "n", "most", "prefix", "longer", "matches"])
+            node, n, seen = (batch.column(name).to_pylist() for name in ("node", "n", "seen"))
+            for node, n, seen, shared, rest in zip(node, n, seen, *[_shared_tokens(batch.column(c)) for c in ("shared", "rest")]):
+                levels = [(count - len(found), found) for count, found in ((seen, shared), (n - seen, rest))[:1 + complete]]
+                prefix, longer, matches = choose_prefix(n, levels, complete, percent) or (None, None, 0)
+                rows.append((node, n, n - sum(alone for alone, _ in levels),
+                             *[None if p is None else np.array(p, np.int64) for p in (prefix, longer)], matches))
+            if rows:
+                tokens = pa.list_(pa.int64())
+                kinds = {"node": pa.int64(), "n": pa.int64(), "most": pa.int64(), "prefix": tokens, "longer": tokens,
+                         "matches": pa.int32()}
+                yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*rows), kinds.values())], names=list(kinds))
     return choose
 
 
@@ -277,7 +290,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # A prefix of tokens that no other document has brings no candidates.
     level = checkpointed(level.where(F.col("seen") - F.greatest(F.coalesce(F.size("shared"), F.lit(0)), F.lit(0)) < short))
     first = checkpointed(level.withColumn("rest", F.lit(None).cast("array<struct<docs:long,token:long>>")).select(
-        "node", "n", "seen", "shared", "rest").mapInPandas(_prefixes(percent, False), PREFIXES))
+        "node", "n", "seen", "shared", "rest").mapInArrow(_prefixes(percent, False), PREFIXES))
 
     wanted = checkpointed(level.select("node", "doc_id", "digest"))
     ids = _bounded(checkpointed(wanted.select(F.col("doc_id").alias("wanted_id")).distinct()))
@@ -288,7 +301,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     undecided = level.join(first.where("prefix is null").select("node"), "node", "left_semi")
     high = sets.join(undecided.select("node"), "node", "left_semi").select("node", F.explode("tokens").alias("token")).where(
         F.col("token") >= LOW_HASHES - (1 << 63))
-    second = undecided.join(_with_counts(high, "rest"), "node", "left").select("node", "n", "seen", "shared", "rest").mapInPandas(
+    second = undecided.join(_with_counts(high, "rest"), "node", "left").select("node", "n", "seen", "shared", "rest").mapInArrow(
         _prefixes(percent, True), PREFIXES)
     prefixes = checkpointed(first.where("prefix is not null").unionAll(second).where(F.size("prefix") > 0))
 

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from barledger.llm.shingle_join import choose_prefix, shingle_set, similar_documents, word_hashes
+from barledger.llm.shingle_join import _prefixes, choose_prefix, shingle_set, similar_documents, word_hashes
 
 
 def shingles(text, size=4):
@@ -75,6 +77,23 @@ def test_prefix_grows_where_one_more_token_saves_candidates():
     assert choose_prefix(20, [(0, [(500, 1)]), (3, [(400, 2)])], True)[0] == [2]
 
 
+def test_prefixes_hold_the_counts_of_one_document_at_a_time():
+    rows, size = 1000, 400
+    pairs = pa.StructArray.from_arrays([pa.array(np.full(rows * size, 3)), pa.array(np.arange(rows * size))], ["docs", "token"])
+    shared = pa.ListArray.from_arrays(pa.array(np.arange(0, rows * size + 1, size, dtype=np.int32)), pairs)
+    sizes = pa.array(np.full(rows, size))
+    batch = pa.RecordBatch.from_pydict({"node": pa.array(np.arange(rows)), "n": sizes, "seen": sizes, "shared": shared,
+                                        "rest": pa.nulls(rows, shared.type)})
+    tracemalloc.start()
+    (found,) = _prefixes(85, False)(iter([batch.slice(1)]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    first = found.to_pylist()[0]
+    assert found.num_rows == rows - 1 and first["node"] == 1 and first["most"] == size
+    assert first["prefix"] == list(range(size, size + 61)) and first["longer"][:61] == first["prefix"]
+    assert peak < 5_000_000
+
+
 def test_matches_brute_force_on_odd_rows(make_docs, odd_rows):
     rows = odd_rows + [(30, "A b c d e"), (None, "a b c d E"), (31, "a b c"), (32, "A  b\tc"), (33, "a b")]
     assert result(similar_documents(make_docs(rows))) == brute_force(rows)
