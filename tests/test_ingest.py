@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 
+from barledger.operators.ledger import distinct_order_lines
 from barledger.plans import ingest
+from barledger.plans.ingest import write_partitioned
 from barledger.sources.tables import INVOICE_CHARGES, INVOICE_CHARGES_REQUIRED, ORDER_LINES, \
     ORDER_LINES_REQUIRED, conform
 
@@ -87,3 +89,22 @@ def test_period_inference_from_name_then_dates(spark):
     assert got["Invoice 13.2.24 to 1.8.24.xlsx"] == (datetime.date(2024, 2, 1), datetime.date(2024, 2, 3),
                                                      "dates")
     assert got["no period.xlsx"] == (None, None, None)
+
+
+def test_small_tables_of_many_keys_are_written_by_several_tasks(spark, tmp_path):
+    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(name)
+    rows = spark.range(60).selectExpr("concat('s', id) store_code", "date'2024-01-01' period_start", "id")
+    write_partitioned(rows, str(tmp_path / "t"))
+    tasks = {f.name.split("-")[1] for f in (tmp_path / "t").rglob("part-*.parquet")}
+    assert len(tasks) > 1 and spark.conf.get(name) == before
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "t")).collect()) == list(range(60))
+
+
+def test_repeated_rows_are_collapsed_after_the_shuffle_alone(spark):
+    rows = spark.range(40).selectExpr("'f' export_file", "id % 20 row_no", "id % 20 other")
+    found = distinct_order_lines(rows, ("export_file", "row_no", "other"))
+    assert sorted(r.other for r in found.collect()) == list(range(20))
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    # A plan lists its last step first: nothing is aggregated before rows are dealt.
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.rindex("Exchange"):]
