@@ -73,13 +73,17 @@ def profit_restatement(order_lines: DataFrame, invoice_charges: DataFrame, perio
     The ledger repeats an order's lines for each of its shipments, and a shipment's cost on
     each line. Lines and shipments are summed per order before they meet, so the repeats are
     computed and never made.
+
+    Orders without a shipment or week stay in the joins and add nothing. If the joins left
+    them out, the order lines would be filtered first and couldn't share the reported
+    profit's shuffle.
     """
     lines = order_rows(distinct_order_lines(order_lines), rules).groupBy(*KEYS, "order_ID").agg(
         F.count("*").alias("lines"), (sum0(product_revenue()) + sum0("shipping")).alias("sales"),
         F.sum("total_bars_sold").alias("bars"))
     ships = order_shipments(distinct_invoice_rows(invoice_charges, SHIPMENT_ROW_COLUMNS)).groupBy(*KEYS, "order_ID").agg(
         F.count("*").alias("ships"), sum0("ship_cost").alias("cost"))
-    repeated = lines.join(ships, [*KEYS, "order_ID"]).groupBy(*KEYS).agg(
+    repeated = lines.join(ships, [*KEYS, "order_ID"], "left").groupBy(*KEYS).agg(
         money_sum0((F.col("ships") - 1) * F.col("sales")).alias("repeated_sales"),
         (sum0((F.col("ships") - 1) * F.col("bars")) * F.lit(rules.cost_per_bar)).alias("repeated_cogs"),
         money_sum0((F.col("lines") - 1) * F.col("cost")).alias("repeated_shipping"))
@@ -87,7 +91,9 @@ def profit_restatement(order_lines: DataFrame, invoice_charges: DataFrame, perio
         *KEYS, (F.col("unmatched_cost") + F.col("wrong_case_cost") + F.col("ignored_fees")).cast(MONEY).alias("missed_charges"))
     reported = period_summary(order_lines, invoice_charges, period_inputs, rules).select(
         *KEYS, F.col("Gross_Profit").alias("reported_profit"))
-    found = reported.join(repeated, KEYS, "left").join(missed, KEYS, "left").na.fill(0.0, ["repeated_cogs"])
+    same_week = [F.col(f"week.{k}").eqNullSafe(F.col(f"again.{k}")) for k in KEYS]
+    found = reported.alias("week").join(repeated.alias("again"), same_week, "left").select(
+        "week.*", "repeated_sales", "repeated_cogs", "repeated_shipping").join(missed, KEYS, "left").na.fill(0.0, ["repeated_cogs"])
     found = found.withColumns({c: F.coalesce(c, F.lit(0)).cast(MONEY) for c in ("repeated_sales", "repeated_shipping", "missed_charges")})
     real = (F.col("reported_profit") - F.col("repeated_sales").cast("double") + F.col("repeated_cogs")
             + F.col("repeated_shipping").cast("double") - F.col("missed_charges").cast("double"))
