@@ -6,7 +6,7 @@ import datetime
 
 from barledger.operators.ledger import distinct_order_lines
 from barledger.plans import ingest
-from barledger.plans.ingest import write_partitioned
+from barledger.plans.ingest import read_stored, write_partitioned, write_small_groups
 from barledger.sources.tables import INVOICE_CHARGES, INVOICE_CHARGES_REQUIRED, ORDER_LINES, \
     ORDER_LINES_REQUIRED, conform
 
@@ -108,3 +108,18 @@ def test_repeated_rows_are_collapsed_after_the_shuffle_alone(spark):
     plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
     # A plan lists its last step first: nothing is aggregated before rows are dealt.
     assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.rindex("Exchange"):]
+
+
+def test_small_groups_are_one_replaceable_file_each(spark, tmp_path):
+    path = str(tmp_path / "t")
+    # made up for the test: codes that can't be folder names as they are
+    codes = ["001", "a/b", "50% = {é}", "x:y", None]
+    write = lambda some, n: write_small_groups(
+        spark.createDataFrame([(c, WEEK, i, n) for c in some for i in range(2)], "store_code string, period_start date, i int, n bigint"), path)
+    write(codes, 1)
+    write(codes[:2], 2)
+    stored = read_stored(spark, path).select("store_code", "period_start", "i", "n").collect()
+    assert sorted(map(tuple, stored), key=str) == sorted(
+        [(c, WEEK, i, 2 if c in codes[:2] else 1) for c in codes for i in range(2)], key=str)
+    # Temporary folders and checksum files cost more time than such small tables do.
+    assert [f.name for f in (tmp_path / "t").rglob("*") if f.is_file()] == ["rows.parquet"] * len(codes)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import os
 
+import pyarrow as pa
 import pytest
 
 from barledger.sources import workbooks as W
@@ -62,3 +63,9 @@ def test_repeated_and_failed_attempts_leave_one_complete_file(tmp_path):
     for path in (str(target), f"file:{target}", f"file://{target}"):
         W.write_file(path, lambda out: out.write(path.encode()))
         assert os.listdir(target.parent) == ["r.bin"] and target.read_bytes() == path.encode()
+
+
+def test_arrow_tables_become_sheets(tmp_path):
+    rows = pa.table({"n": pa.array([3, None], pa.int64()), "text": ["a & b", "=1"]})
+    sheet, = W.decode_workbook(W.workbook_bytes([("S", W.table_as_sheet(rows))]))
+    assert sheet == (1, "S", [(1, 1, "n"), (1, 2, "text"), (2, 1, "3"), (2, 2, "a & b"), (3, 2, "=1")])
